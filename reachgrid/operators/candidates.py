@@ -68,7 +68,8 @@ def call_bases(calls: DataFrame, model: LinearModel) -> DataFrame:
     base is the logit without the slot's weekday and minute: intercept, rep,
     specialty and product weights and the contact statistics' weights.
     """
-    rows = with_contact_stats(calls.where(F.col("contact_id").isNotNull()))
+    # Contact statistics count every current call of the name, with or without an id.
+    rows = with_contact_stats(calls).where(F.col("contact_id").isNotNull())
     base = (F.lit(float(model.intercept))
             + model.base_logit({"rep": F.col("rep"), "specialty": F.col("specialty"),
                                 "product": F.col("product"), "n_visits": F.col("n_visits"),

@@ -168,3 +168,33 @@ def schedule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the fixed-model schedule against its rules."""
     return validate_schedule(schedule_calls(spark, data_dir), load_current_calls(spark, data_dir),
                              candidates.slot_grid(spark))
+
+
+def fitted_schedule_model(spark: SparkSession, data_dir: str) -> LinearModel:
+    """Fit the undersampled logistic model, save it, and return it in raw feature units."""
+    from reachgrid.plans.training import fit_balanced, prepare_training
+
+    fitted = fit_balanced(prepare_training(spark, data_dir))
+    folder = job_folder(spark, data_dir, "schedule_model")
+    overwrite_table(fitted.scaled.to_frame(spark), f"{folder}/coefficients", read_back=False)
+    overwrite_table(fitted.raw.to_frame(spark), f"{folder}/raw_weights", read_back=False)
+    return fitted.raw
+
+
+def score_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the rebalanced model, score every current call in every slot and write the scores."""
+    model = fitted_schedule_model(spark, data_dir)
+    scored = candidates.score_candidates(_bases(spark, data_dir, model), _gains(spark, model)).select(
+        "visit_id", "contact_id", "rep", "day_idx", "slot_idx", "probability")
+    return overwrite_table(scored, job_folder(spark, data_dir, "slot_scores"))
+
+
+def end_to_end_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole flow: clean, features, fit, score the weekly grid and write the schedule by weekday."""
+    from reachgrid.plans.cleaning import load_visits
+
+    load_visits(spark, data_dir)
+    model = fitted_schedule_model(spark, data_dir)
+    schedule = book_schedule(spark, data_dir, model)
+    back = overwrite_table(schedule, job_folder(spark, data_dir, "weekly_schedule"), partition_by=["week_day"])
+    return back.select(*[F.col(c).cast(schedule.schema[c].dataType) for c in schedule.columns])
