@@ -84,3 +84,8 @@ def calls_sql(body: str, raw: bool = False) -> str:
 
     cur = "cur AS (SELECT * FROM call_log)" if raw else CURRENT_CALLS_SQL
     return f"WITH {cur}, {DATED_CALLS_SQL}\nSELECT * FROM (\n{body}\n) AS result"
+
+
+def export_files(data_dir: str, name: str) -> str:
+    """Glob of the export files of table ``name`` in ``data_dir``, for file streams."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
