@@ -83,8 +83,8 @@ def _name_stats(deltas: DataFrame) -> DataFrame:
 _DELTA_SCHEMA = "contact_name string, d_calls bigint, d_successes bigint, batch_id int"
 
 
-def stream_ingest_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the clean current call table (and its quarantine) up to date from the export stream."""
+def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingest stream to the end; the current version of every call with its reason."""
     folder = stream_folder(spark, data_dir, "stream_ingest_calls")
     changes_dir = f"{folder}/changes"
 
@@ -92,19 +92,20 @@ def stream_ingest_calls(spark: SparkSession, data_dir: str) -> DataFrame:
         write_batch(quality.with_reason(batch.select(*CALL_COLUMNS)), changes_dir, batch_id)
 
     run_to_end(_call_changes(spark, data_dir), sink, f"{folder}/checkpoint")
-    current = latest_per_key(spark.read.parquet(changes_dir), "visit_id",
-                             [F.col("exported_at").desc(), F.col("batch_id").desc()])
-    return current.where(F.col("reason").isNull()).select(
+    return latest_per_key(spark.read.parquet(changes_dir), "visit_id",
+                          [F.col("exported_at").desc(), F.col("batch_id").desc()])
+
+
+def stream_ingest_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the clean current call table up to date from the export stream."""
+    return _ingested(spark, data_dir).where(F.col("reason").isNull()).select(
         "visit_id", "rep", "contact_id", "contact_name", "specialty", "product", "visit_date", "week_day",
         "activity_minute", "outcome", "dial_sec", "talk_sec", "exported_at")
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls whose current streamed version is quarantined, with their reason."""
-    folder = stream_folder(spark, data_dir, "stream_ingest_calls")
-    current = latest_per_key(spark.read.parquet(f"{folder}/changes"), "visit_id",
-                             [F.col("exported_at").desc(), F.col("batch_id").desc()])
-    return current.where(F.col("reason").isNotNull()).select(*CALL_COLUMNS, "reason")
+    """The quarantine kept beside the streamed clean table: calls whose current version is bad."""
+    return _ingested(spark, data_dir).where(F.col("reason").isNotNull()).select(*CALL_COLUMNS, "reason")
 
 
 def stream_contact_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,5 +212,22 @@ FROM (VALUES (0, 'Monday'), (1, 'Tuesday'), (2, 'Wednesday'), (3, 'Thursday'), (
              (5, 'Saturday'), (6, 'Sunday')) d(day_idx, week_day)
 LEFT JOIN dated x ON x.day_idx = d.day_idx GROUP BY 1, 2"""
 
+STREAM_QUARANTINE_SQL = """SELECT visit_id, rep, contact_id, contact_name, specialty, product, visit_date_raw,
+  activity_time, outcome, dial_sec, talk_sec, call_type, note, source_file, source_row, exported_at, reason FROM (
+  SELECT *, CASE WHEN contact_id IS NULL THEN 'no_contact_id'
+    WHEN outcome IS NULL OR outcome NOT IN ('reached', 'missed') THEN 'bad_outcome'
+    WHEN visit_date IS NULL THEN 'bad_date' WHEN activity_minute IS NULL THEN 'bad_time' END AS reason
+  FROM dated) WHERE reason IS NOT NULL"""
+
 STREAM_MERGE_UPDATES_SQL = """SELECT visit_id, rep, contact_id, contact_name, specialty, product, visit_date_raw,
   activity_time, outcome, dial_sec, talk_sec, exported_at, version_source FROM ({merged}) m"""
+
+
+def _score_calls_sql() -> str:
+    from reachgrid.plans.training import PREDICT_PROBABILITY_SQL
+
+    return (f"SELECT p.visit_id, c.contact_name, p.probability FROM ({PREDICT_PROBABILITY_SQL}) p "
+            "JOIN cur c USING (visit_id)")
+
+
+STREAM_SCORE_CALLS_SQL = _score_calls_sql()
