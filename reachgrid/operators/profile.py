@@ -362,5 +362,5 @@ FROM dated WHERE visit_date IS NOT NULL GROUP BY 1"""
 DUPLICATE_VISITS_SQL = """SELECT visit_id, count(*) AS copies, count(DISTINCT exported_at) AS versions,
   count(DISTINCT (rep, contact_id, contact_name, specialty, product, visit_date_raw, activity_time, outcome,
                   dial_sec, talk_sec, call_type, note)) > 1 AS changed,
-  arg_max(outcome, exported_at) AS latest_outcome
+  first(outcome ORDER BY exported_at DESC) AS latest_outcome
 FROM call_log GROUP BY visit_id HAVING count(*) >= 2"""

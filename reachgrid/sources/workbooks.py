@@ -62,7 +62,8 @@ def ingest_cells(cells: DataFrame) -> DataFrame:
     serial_date = F.date_format(F.date_add(F.to_date(F.lit(SERIAL_EPOCH)), F.floor(_number("F")).cast("int")),
                                 "yyyy-MM-dd")
     seconds = F.round(_number("G") * 86400).cast("long")
-    clock = F.concat_ws(":", _two(F.floor(seconds / 3600)), _two(F.floor(seconds / 60) % 60), _two(seconds % 60))
+    clock = F.when(seconds.isNotNull(), F.concat_ws(
+        ":", _two(F.floor(seconds / 3600)), _two(F.floor(seconds / 60) % 60), _two(seconds % 60)))
     id_text = _text("H")
     contact_id = F.coalesce(_number("H").cast("long"),
                             F.when(id_text.rlike(r"^[0-9]+$"), id_text.cast("decimal(38,0)").cast("long")))
