@@ -142,3 +142,63 @@ def best_candidate_per_contact(pairs: DataFrame, gains: DataFrame) -> DataFrame:
             .select("contact_id", F.col("_b.o.visit_id").alias("visit_id"), F.col("_b.o.rep").alias("rep"),
                     F.col("_b.o.day_idx").alias("day_idx"), F.col("_b.o.slot_idx").alias("slot_idx"),
                     F.col("_b.probability").alias("probability")))
+
+
+# DuckDB text of the fixed model's candidate parts over ``cur``: call bases,
+# slot gains (grid of {per_day} slots a day) and the exact integer keys.
+_FIXED_PARTS_SQL = """w AS (SELECT * FROM model_weights),
+stats AS (SELECT contact_name, count(*) AS n_visits,
+  sum(CASE WHEN outcome = 'reached' THEN 1 ELSE 0 END) AS successes FROM cur GROUP BY 1),
+calls AS (SELECT c.visit_id, c.contact_id, c.rep, c.specialty, c.product, s.n_visits,
+  s.successes / s.n_visits AS success_rate FROM cur c JOIN stats s USING (contact_name)
+  WHERE c.contact_id IS NOT NULL),
+bases AS (SELECT calls.*,
+  (SELECT weight FROM w WHERE feature = 'intercept')
+  + ((((0.0 + 0.0) + coalesce(ws.weight, 0.0)) + coalesce(wp.weight, 0.0))
+     + (SELECT weight FROM w WHERE feature = 'n_visits') * n_visits)
+  + (SELECT weight FROM w WHERE feature = 'success_rate') * success_rate AS base
+  FROM calls LEFT JOIN w ws ON ws.feature = 'specialty' AND ws.category = calls.specialty
+  LEFT JOIN w wp ON wp.feature = 'product' AND wp.category = calls.product),
+bases_i AS (SELECT *, CAST(round(base * 1000000000.0) AS BIGINT) AS base_i FROM bases),
+grid AS (SELECT CAST(d.day_idx AS INT) AS day_idx, d.week_day, CAST(s.slot_idx AS INT) AS slot_idx,
+  480.0 + (s.slot_idx * 683.0) / {den} AS slot_minute
+  FROM (VALUES (0, 'Monday'), (1, 'Tuesday'), (2, 'Wednesday'), (3, 'Thursday'), (4, 'Friday'),
+               (5, 'Saturday'), (6, 'Sunday')) d(day_idx, week_day), range({per_day}) s(slot_idx)),
+gains AS (SELECT grid.*, coalesce(wd.weight, 0.0)
+    + (SELECT weight FROM w WHERE feature = 'activity_minute') * slot_minute AS gain
+  FROM grid LEFT JOIN w wd ON wd.feature = 'week_day' AND wd.category = grid.week_day),
+gains_i AS (SELECT *, CAST(round(gain * 1000000000.0) AS BIGINT) AS gain_i,
+  CAST(row_number() OVER (ORDER BY CAST(round(gain * 1000000000.0) AS BIGINT) DESC, day_idx, slot_idx) AS INT) AS rank
+  FROM gains),
+cand AS (SELECT b.visit_id, b.contact_id, b.rep, g.day_idx, g.slot_idx, b.base + g.gain AS logit,
+  b.base_i + g.gain_i AS key FROM bases_i b, gains_i g)"""
+
+FULL_GRID_PARTS_SQL = _FIXED_PARTS_SQL.format(per_day=200, den="199.0")
+SMALL_GRID_PARTS_SQL = _FIXED_PARTS_SQL.format(per_day=2, den="1.0")
+
+SLOT_GAIN_RANKING_SQL = f"""WITH {FULL_GRID_PARTS_SQL}
+SELECT day_idx, slot_idx, slot_minute, gain, rank FROM gains_i"""
+
+TOP_CANDIDATES_SQL = f"""WITH {FULL_GRID_PARTS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY key DESC, contact_id, rep, day_idx, slot_idx, visit_id) AS INT) AS rank,
+  visit_id, contact_id, rep, day_idx, slot_idx, 1.0 / (1.0 + exp(-logit)) AS probability
+FROM cand ORDER BY key DESC, contact_id, rep, day_idx, slot_idx, visit_id LIMIT 1000"""
+
+BEST_VISIT_PER_CONTACT_REP_SQL = f"""WITH {FULL_GRID_PARTS_SQL}
+SELECT contact_id, rep, arg_min(visit_id, (-base_i, visit_id)) AS visit_id,
+  arg_min(base, (-base_i, visit_id)) AS base, count(*) AS calls FROM bases_i GROUP BY contact_id, rep"""
+
+BEST_CANDIDATE_PER_CONTACT_SQL = f"""WITH {FULL_GRID_PARTS_SQL}
+SELECT contact_id, visit_id, rep, day_idx, slot_idx, 1.0 / (1.0 + exp(-logit)) AS probability FROM cand
+QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY key DESC, rep, day_idx, slot_idx, visit_id) = 1"""
+
+OPEN_CANDIDATES_SQL = f"""WITH {SMALL_GRID_PARTS_SQL},
+ranked AS (SELECT *,
+  row_number() OVER (PARTITION BY contact_id ORDER BY key DESC, rep, day_idx, slot_idx, visit_id) AS rc,
+  row_number() OVER (PARTITION BY rep, day_idx, slot_idx ORDER BY key DESC, contact_id, visit_id) AS rs
+  FROM cand),
+sure AS (SELECT * FROM ranked WHERE rc = 1 AND rs = 1)
+SELECT visit_id, contact_id, rep, day_idx, slot_idx, logit FROM cand
+WHERE contact_id NOT IN (SELECT contact_id FROM sure)
+  AND NOT EXISTS (SELECT 1 FROM sure s WHERE s.rep = cand.rep AND s.day_idx = cand.day_idx
+                  AND s.slot_idx = cand.slot_idx)"""
