@@ -32,9 +32,9 @@ def sequential(cands):
     return out
 
 
-def additive(spark, pairs, gains):
+def additive(spark, pairs, gains, split=None):
     pf = spark.createDataFrame([(c, r, v, float(b), b) for c, r, v, b in pairs], PAIR_SCHEMA)
-    got = assignment.schedule_additive(pf, gains_frame(spark, gains)).collect()
+    got = assignment.schedule_additive(pf, gains_frame(spark, gains), split=split).collect()
     return {(r["contact_id"], r["rep"], r["slot_idx"]) for r in got}
 
 
@@ -80,6 +80,19 @@ def test_random_cases_match_sequential(spark, seed):
             pairs.append((c, r, vid, rnd.choice([0, 3, 3, 7, 10])))
     want = sequential(candidates_of(pairs, gains))
     assert additive(spark, pairs, gains) == want
+    assert additive(spark, pairs, gains, split=True) == want
     cands = spark.createDataFrame(candidates_of(pairs, gains), CAND_SCHEMA)
     got = {(r["contact_id"], r["rep"], r["slot_idx"]) for r in assignment.greedy_match(cands).collect()}
     assert got == want
+
+
+def test_hot_rep_split_equals_window(spark):
+    # One rep holds most pairs, spread over many range partitions.
+    rnd = random.Random(7)
+    first = {(c, "HOT" if c % 10 else rnd.choice(["A", "B"])): c for c in range(1, 400)}
+    extra = {(c, "A"): 1000 + c for c in range(1, 400, 3)}
+    pairs = [(c, r, v, rnd.randint(0, 50)) for (c, r), v in {**extra, **first}.items()]
+    gains = [5, 3, 3, 1, 0] * 20
+    want = sequential(candidates_of(pairs, gains))
+    assert additive(spark, pairs, gains, split=True) == want
+    assert additive(spark, pairs, gains, split=False) == want
