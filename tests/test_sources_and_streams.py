@@ -122,3 +122,66 @@ def test_schedule_has_no_violations(spark, small_dir):
 
 def test_call_columns_are_declared():
     assert CALL_COLUMNS[0] == "visit_id" and CALL_COLUMNS[-1] == "exported_at" and len(CALL_COLUMNS) == 16
+
+
+def _workbook(path: str, data_rows: list[list]) -> None:
+    """Write a made-up minimal workbook: a decoy sheet, then 'Input Data' with a title row,
+    headers in row 2 and data from row 3 in columns B to L."""
+    import zipfile
+    from xml.sax.saxutils import escape
+
+    strings: list[str] = []
+
+    def cell(ref, value, style=0):
+        if value is None:
+            return ""
+        if isinstance(value, str):
+            strings.append(value)
+            return f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>'
+        return f'<c r="{ref}" s="{style}"><v>{value}</v></c>'
+
+    headers = ["Representative Name", "HCP Name", "Specialty Name", "Product Name", "Date", "Activity Time",
+               "HCP Integration ID", "Reach", "Dialing Time (sec)", "Talk Time (sec)", "Call Type"]
+    cols = "BCDEFGHIJKL"
+    sheet_rows = [f'<row r="1">{cell("A1", "Calls")}</row>',
+                  '<row r="2">' + "".join(cell(f"{c}2", h) for c, h in zip(cols, headers)) + "</row>"]
+    for i, values in enumerate(data_rows, start=3):
+        styles = {"F": 1, "G": 2}
+        sheet_rows.append(f'<row r="{i}">' + cell(f"A{i}", i - 2) + "".join(
+            cell(f"{c}{i}", v, styles.get(c, 0)) for c, v in zip(cols, values)) + "</row>")
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {main} {rel}><sheets><sheet name="Summary" sheetId="1" r:id="rId1"/>'
+                                      f'<sheet name="Input Data" sheetId="2" r:id="rId2"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+                   '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {main}><sheetData><row r="3">'
+                                               f'<c r="B3" t="inlineStr"><is><t>decoy</t></is></c></row></sheetData></worksheet>')
+        body = "".join(sheet_rows)
+        z.writestr("xl/worksheets/sheet2.xml", f"<worksheet {main}><sheetData>{body}</sheetData></worksheet>")
+        z.writestr("xl/styles.xml", f'<styleSheet {main}><numFmts count="2"><numFmt numFmtId="164" formatCode="dd.mm.yyyy"/>'
+                                    '<numFmt numFmtId="165" formatCode="hh:mm:ss"/></numFmts><cellXfs count="3">'
+                                    '<xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>')
+        z.writestr("xl/sharedStrings.xml", f'<sst {main}>' + "".join(f"<si><t>{escape(s)}</t></si>" for s in strings)
+                   + "</sst>")
+
+
+def test_workbook_files_round_trip(spark, scratch):
+    from reachgrid.sources.xlsx import read_workbook_cells
+
+    # Made-up calls from the hand-worked log: ISO dates as serials, dotted dates as text.
+    first = [["A", "N1", "S1", "P1", 44984.0, 0.3333333333, 1, "reached", 1.0, 30.0, "phone"],
+             ["A", "N1", "S1", "P2", "29.02.2023", 0.3548495370, 1, "missed", 6.9, 0.0, None]]
+    second = [["B ", "N2", "S2", "P1", 44988.0, 0.5, "2", "reached", 3.0, 49.99, "video"]]
+    _workbook(os.path.join(scratch, "a.xlsx"), first)
+    _workbook(os.path.join(scratch, "b.xlsx"), second)
+    cells = read_workbook_cells(spark, scratch)
+    got = {(r["file_name"], r["row_num"]): r for r in ingest_cells(cells).collect()}
+    assert set(got) == {("a.xlsx", 3), ("a.xlsx", 4), ("b.xlsx", 3)}
+    assert got[("a.xlsx", 3)]["visit_date_raw"] == "2023-02-27" and got[("a.xlsx", 3)]["activity_time"] == "08:00:00"
+    assert got[("a.xlsx", 4)]["visit_date_raw"] == "29.02.2023" and got[("a.xlsx", 4)]["activity_time"] == "08:30:59"
+    assert got[("b.xlsx", 3)]["rep"] == "B " and got[("b.xlsx", 3)]["contact_id"] == 2
+    assert got[("a.xlsx", 4)]["call_type"] is None and got[("b.xlsx", 3)]["talk_sec"] == 49.99
