@@ -103,3 +103,25 @@ def test_reports_match_duckdb_on_odd_tables(spark, data_root, name, sql):
 
 def test_reports_match_duckdb_small(spark, small_dir):
     assert rows(reports.contact_stats(spark, small_dir)) == duckdb_rows(small_dir, calls_sql(CONTACT_STATS_SQL))
+
+
+def test_name_variants_laws(spark):
+    import unicodedata
+
+    from pyspark.sql import functions as F
+
+    from reachgrid.functions.names import normalize_name, normalize_text
+
+    # Made-up contact names: one person spelled four ways.
+    nfc = "Dr. Gül Şahin"
+    spellings = [nfc, unicodedata.normalize("NFD", nfc), "  DR. GÜL ŞAHIN ", "Dr.  Gül   Şahin"]
+    assert len({normalize_text(s) for s in spellings}) == 1
+    # No locale rules: dotless and dotted i stay distinct, and I folds to i.
+    assert normalize_text("Işık") != normalize_text("Isik")
+    assert normalize_text("IŞIK") == "işik"
+    records = [(i + 1, "A", 100 + (i % 2), s, "S", "P", "2024-01-01", "09:00:00", "missed", 1.0, 0.0)
+               for i, s in enumerate(spellings + ["Dr. Other"])]
+    names = (call_rows(spark, records).select("contact_name").distinct()
+             .withColumn("norm_name", normalize_name(F.col("contact_name"))))
+    groups = {r["norm_name"]: r["k"] for r in names.groupBy("norm_name").agg(F.count("*").alias("k")).collect()}
+    assert groups == {normalize_text(nfc): 4, "dr. other": 1}
