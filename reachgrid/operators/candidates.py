@@ -202,3 +202,10 @@ SELECT visit_id, contact_id, rep, day_idx, slot_idx, logit FROM cand
 WHERE contact_id NOT IN (SELECT contact_id FROM sure)
   AND NOT EXISTS (SELECT 1 FROM sure s WHERE s.rep = cand.rep AND s.day_idx = cand.day_idx
                   AND s.slot_idx = cand.slot_idx)"""
+
+SLOT_GRID_SQL = """WITH b AS (SELECT CAST(min(activity_minute) AS DOUBLE) AS lo, CAST(max(activity_minute) AS DOUBLE) AS hi
+  FROM dated)
+SELECT CAST(d.day_idx AS INT) AS day_idx, d.week_day, CAST(s.slot_idx AS INT) AS slot_idx,
+  b.lo + s.slot_idx * (b.hi - b.lo) / 199.0 AS slot_minute
+FROM (VALUES (0, 'Monday'), (1, 'Tuesday'), (2, 'Wednesday'), (3, 'Thursday'), (4, 'Friday'),
+             (5, 'Saturday'), (6, 'Sunday')) d(day_idx, week_day), range(200) s(slot_idx), b"""

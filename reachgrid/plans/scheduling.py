@@ -198,3 +198,21 @@ def end_to_end_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     schedule = book_schedule(spark, data_dir, model)
     back = overwrite_table(schedule, job_folder(spark, data_dir, "weekly_schedule"), partition_by=["week_day"])
     return back.select(*[F.col(c).cast(schedule.schema[c].dataType) for c in schedule.columns])
+
+
+def slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly grid of 7 x 200 slots spanning the log's working day (earliest to latest call minute)."""
+    from reachgrid.operators.calendar_ops import with_calendar
+    from reachgrid.operators.profile import join_single_rows
+
+    bounds = (with_calendar(load_current_calls(spark, data_dir))
+              .agg(F.min("activity_minute").cast("double").alias("_lo"),
+                   F.max("activity_minute").cast("double").alias("_hi")))
+    per_day = candidates.SLOTS_PER_DAY
+    slots = spark.range(7 * per_day).select((F.col("id") / per_day).cast("int").alias("day_idx"),
+                                            (F.col("id") % per_day).cast("int").alias("slot_idx"))
+    names = F.array(*[F.lit(d) for d in candidates.WEEK_DAYS])
+    return join_single_rows(slots, bounds).select(
+        "day_idx", F.element_at(names, F.col("day_idx") + 1).alias("week_day"), "slot_idx",
+        (F.col("_lo") + F.col("slot_idx") * (F.col("_hi") - F.col("_lo")) / F.lit(float(per_day - 1)))
+        .alias("slot_minute"))
