@@ -216,3 +216,11 @@ def slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         "day_idx", F.element_at(names, F.col("day_idx") + 1).alias("week_day"), "slot_idx",
         (F.col("_lo") + F.col("slot_idx") * (F.col("_hi") - F.col("_lo")) / F.lit(float(per_day - 1)))
         .alias("slot_minute"))
+
+
+def schedule_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds the fixed-model schedule needed: per round, pairs whose booking changed and pairs booked."""
+    model = fixed_model(spark, data_dir)
+    _, _, history = assignment.settle_rounds(_pairs(spark, data_dir, model), _gains(spark, model))
+    # One row per round: bounded by the round limit.
+    return spark.createDataFrame(history, "round int, changed_pairs bigint, booked_pairs bigint")
