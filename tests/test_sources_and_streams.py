@@ -185,3 +185,10 @@ def test_workbook_files_round_trip(spark, scratch):
     assert got[("a.xlsx", 4)]["visit_date_raw"] == "29.02.2023" and got[("a.xlsx", 4)]["activity_time"] == "08:30:59"
     assert got[("b.xlsx", 3)]["rep"] == "B " and got[("b.xlsx", 3)]["contact_id"] == 2
     assert got[("a.xlsx", 4)]["call_type"] is None and got[("b.xlsx", 3)]["talk_sec"] == 49.99
+
+
+def test_schedule_rounds_settle(spark, small_dir):
+    history = scheduling.schedule_rounds(spark, small_dir).orderBy("round").collect()
+    assert [r["round"] for r in history] == list(range(1, len(history) + 1))
+    assert history[-1]["changed_pairs"] == 0
+    assert history[-1]["booked_pairs"] == scheduling.schedule_calls(spark, small_dir).count()
