@@ -28,9 +28,14 @@ class Scratch:
         return f"{self.root}/{name}"
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and return the written table."""
+        """Write ``df`` and return the written table.
+
+        Spark deletes the shuffle files behind a written table once the garbage
+        collector has found that nothing refers to them, so it is asked to look.
+        """
         path = self.path(name)
         df.write.parquet(path)
+        self.spark._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:

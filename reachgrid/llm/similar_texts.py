@@ -35,6 +35,8 @@ from reachgrid.llm.words import NOT_SPACE, mixed, blocks, grams, words_of
 
 #: Bitmaps have so many 64-bit parts.
 PARTS = 8
+#: Different smallest sets that copies of one text are compared with at first.
+ORDERS = 8
 
 
 def size_classes(largest: int) -> list[int]:
@@ -151,41 +153,49 @@ def near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, percent: i
     scratch = Scratch(spark)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     rows = scratch.table(_with_roots(docs, width, percent), "rows")
+    members = scratch.table(rows.select("doc_id", "n_shingles", "set_id"), "members")
 
     # One row for each distinct set: exact copies are gone before anything is joined.
     sets = rows.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"), F.first("roots").alias("roots"))
-    below = Window.partitionBy("root")
-    shared = (sets.select("set_id", F.explode("roots").alias("root")).withColumn("centre", F.min("set_id").over(below))
-              .withColumn("last", F.max("set_id").over(below)).where("centre != last").drop("last"))
+    # Roots with the same sets below them are one tree. The centre of a root is its smallest set in one of ORDERS orders, so a set meets several centres.
+    below, turned = Window.partitionBy("root"), F.xxhash64(F.pmod("root", F.lit(ORDERS)))
+    shared = (sets.select("set_id", F.explode("roots").alias("root")).withColumn("turned", F.col("set_id").bitwiseXOR(turned))
+              .withColumn("first", F.min("turned").over(below)).withColumn("last", F.max("turned").over(below))
+              .withColumn("members", F.bit_xor(F.xxhash64("set_id")).over(below)).where("first != last")
+              .select(F.col("members").alias("tree"), "set_id", F.col("first").bitwiseXOR(turned).alias("centre")).distinct())
     shared = scratch.table(shared, "shared")
 
     chosen = sets.join(shared.select("set_id").distinct(), "set_id").select("set_id", F.col("doc.doc_id").alias("own_id"), F.col("doc.text_key").alias("own_key"))
     texts = docs.join(chosen, (F.col("text_key") == F.col("own_key")) & F.col("doc_id").eqNullSafe(F.col("own_id")))
     contents = scratch.table(_contents(texts, width), "contents")
 
+    scratch.drop("rows")
+
     stars = shared.where("set_id != centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
     links = scratch.table(_compared(stars, contents, percent), "links")
     known = components(scratch, links, "known")
 
-    leaves = shared.select(F.col("root").alias("tree"), "set_id").join(known, F.col("set_id") == F.col("node"), "left").select(
+    leaves = shared.select("tree", "set_id").distinct().join(known, F.col("set_id") == F.col("node"), "left").select(
         "tree", "set_id", F.coalesce("root", "set_id").alias("node"))
     tree = Window.partitionBy("tree")
     several = (leaves.withColumn("low", F.min("node").over(tree)).withColumn("high", F.max("node").over(tree))
                .where("low != high").drop("low", "high"))
     leaves = scratch.table(several.join(contents.drop("tokens"), "set_id").withColumnsRenamed({"size": "least"}).withColumn("most", F.col("least")), "leaves")
     nodes = leaves.groupBy("tree", "node").agg(
-        F.min("least").alias("least"), F.max("most").alias("most"), F.max("hidden").alias("hidden"),
-        *[F.bit_or(f"bits{i}").alias(f"bits{i}") for i in range(PARTS)])
+        F.min("least").alias("least"), F.max("most").alias("most"), F.max("hidden").alias("hidden"), F.min("set_id").alias("set_id"),
+        F.count(F.lit(1)).alias("sets"), *[F.bit_or(f"bits{i}").alias(f"bits{i}") for i in range(PARTS)])
     meet = (F.col("u.tree") == F.col("v.tree")) & (F.col("u.node") < F.col("v.node"))
-    open_nodes = nodes.alias("u").join(nodes.alias("v"), meet & _may_link(percent)).select(
-        F.col("u.tree").alias("tree"), F.col("u.node").alias("left_node"), F.col("v.node").alias("right_node"))
-    left = open_nodes.join(leaves.alias("u"), (F.col("u.tree") == open_nodes["tree"]) & (F.col("u.node") == F.col("left_node"))).select("u.*", "right_node")
-    pairs = left.alias("u").join(leaves.alias("v"), (F.col("u.tree") == F.col("v.tree")) & (F.col("u.right_node") == F.col("v.node")) & _may_link(percent))
-    pairs = pairs.select(F.col("u.set_id").alias("a"), F.col("v.set_id").alias("b")).distinct()
+    opened = scratch.table(nodes.alias("u").join(nodes.alias("v"), meet & _may_link(percent)).select(
+        "u.tree", F.col("u.node").alias("u_node"), F.col("v.node").alias("v_node"), F.col("u.set_id").alias("a"), F.col("v.set_id").alias("b"),
+        (F.col("u.sets") + F.col("v.sets") == 2).alias("single")), "opened")
+    deeper = opened.where("not single").select("tree", "u_node", "v_node")
+    left = deeper.join(leaves, (deeper["tree"] == leaves["tree"]) & (F.col("u_node") == F.col("node"))).select(leaves["*"], "v_node")
+    pairs = left.alias("u").join(leaves.alias("v"), (F.col("u.tree") == F.col("v.tree")) & (F.col("u.v_node") == F.col("v.node")) & _may_link(percent))
+    pairs = opened.where("single").select("a", "b").union(pairs.select("u.set_id", "v.set_id")).distinct()
     links = links.union(_compared(pairs, contents, percent))
 
     joined = components(scratch, links, "joined")
-    member = rows.select("doc_id", "n_shingles", "set_id").join(joined, F.col("set_id") == F.col("node"), "left").select(
+    member = members.join(joined, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("part"))
     smallest = member.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("smallest"))
     return member.join(smallest, "part", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
