@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachgrid.llm import exact_copies, host_reputation, packing, similar_texts, token_files
+from reachgrid.llm import decontamination, exact_copies, host_reputation, license_scan, packing, similar_texts, token_files
 from reachgrid.llm.scratch import Scratch
 
 
@@ -39,3 +39,24 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles agree to 85 hundredths or more."""
     return similar_texts.near_copies(spark, _table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in ten-word passages of benchmark items."""
+    found = decontamination.find_passages(spark, _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"))
+    hit = decontamination.hit_words()
+    items = F.array_join("found.items", ",")
+    return found.select("doc_id", "found.n_words", hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
+                        F.sha2(F.encode(items, "UTF-8"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    scanned = license_scan.license_spans(spark, _table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["template"] < len(license_scan.PHRASES))
+    names = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    starts = F.transform(base, lambda s: s["first"])
+    return scanned.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        names(base).alias("base_labels"), names(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["covered"])), F.lit(0.0)).alias("score"))
