@@ -11,7 +11,7 @@ through all of them, so a benchmark of any size fits the executors.
 
 Defined results: a null or empty text has no words and no hits; items without words
 occur nowhere; an item of fewer words than a window is one window. Repeated items count
-once. Only named columns are read.
+once. Other columns are passed through, whatever their names.
 """
 
 from __future__ import annotations
@@ -162,7 +162,7 @@ def _groups(items: DataFrame) -> Iterator[tuple[list[str], list[str | None]]]:
 
 def find_passages(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int = 10, text_col: str = "text",
                   item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``docs`` with a struct ``found``: n_words, spans of hit words (first, after), items, kept_text.
+    """A row per document: ``row`` (all its columns) and ``found``: n_words, spans of hit words (first, after), items, kept_text.
 
     A span is a stretch of words covered by windows of ``window`` item words; ``kept_text``
     is the text without its spans, or null where there are none.
@@ -199,7 +199,7 @@ def find_passages(spark: SparkSession, docs: DataFrame, items: DataFrame, window
                     names=["row", "text", "n_words", "spans", "items", "kept_text"])
 
         rows = rows.mapInArrow(search, fields)
-    return rows.select("row.*", F.struct("n_words", "spans", "items", "kept_text").alias("found"))
+    return rows.select("row", F.struct("n_words", "spans", "items", "kept_text").alias("found"))
 
 
 def hit_words(found: str = "found"):

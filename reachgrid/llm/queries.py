@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachgrid.llm import decontamination, exact_copies, host_reputation, license_scan, packing, similar_texts, token_files
+from reachgrid.llm import decontamination, exact_copies, host_reputation, license_scan, packing, similar_texts, token_files, toxicity, warc
 from reachgrid.llm.scratch import Scratch
 
 
@@ -46,7 +46,7 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.find_passages(spark, _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"))
     hit = decontamination.hit_words()
     items = F.array_join("found.items", ",")
-    return found.select("doc_id", "found.n_words", hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
+    return found.select("row.doc_id", "found.n_words", hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
                         F.sha2(F.encode(items, "UTF-8"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
 
 
@@ -60,3 +60,19 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         names(base).alias("base_labels"), names(F.col("spans")).alias("labels"),
         F.coalesce(F.array_max(F.transform("spans", lambda s: s["covered"])), F.lit(0.0)).alias("score"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC records and report what the archives hold."""
+    path = Scratch(spark).path("archives")
+    warc.write_warc(_table(spark, data_dir, "pages"), path)
+    return warc.read_warc(spark, path, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of every document's toxicity, from 0 to 2."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, _table(spark, data_dir, "labels"))
+    scored = toxicity.with_severity(spark, docs, model)
+    return scored.select("row.doc_id", F.round("severity", 6).alias("severity"), (F.col("severity") >= toxicity.TOXIC).alias("toxic"))

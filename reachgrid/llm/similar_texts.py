@@ -145,15 +145,16 @@ def _compared(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
 
 def near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id (smallest identifier reachable by links).
+    """One row per document: doc_id, n_shingles, component_id (smallest identifier reachable by links), text_key.
 
     Two documents are linked when their sets of ``width``-word shingles have a
-    Jaccard similarity of at least ``percent`` hundredths.
+    Jaccard similarity of at least ``percent`` hundredths. ``text_key`` is xxhash64 of the
+    text, which tells rows with equal identifiers apart.
     """
     scratch = Scratch(spark)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     rows = scratch.table(_with_roots(docs, width, percent), "rows")
-    members = scratch.table(rows.select("doc_id", "n_shingles", "set_id"), "members")
+    members = scratch.table(rows.select("doc_id", "text_key", "n_shingles", "set_id"), "members")
 
     # One row for each distinct set: exact copies are gone before anything is joined.
     sets = rows.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"), F.first("roots").alias("roots"))
@@ -196,6 +197,6 @@ def near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, percent: i
 
     joined = components(scratch, links, "joined")
     member = members.join(joined, F.col("set_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("part"))
+        "doc_id", "text_key", "n_shingles", F.coalesce("root", "set_id").alias("part"))
     smallest = member.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("smallest"))
-    return member.join(smallest, "part", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    return member.join(smallest, "part", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "text_key")

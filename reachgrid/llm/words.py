@@ -51,6 +51,7 @@ class Words:
     start: np.ndarray  #: int64, byte offset of each word in its text
     end: np.ndarray
     hash: np.ndarray  #: uint64
+    stems: list[np.ndarray]  #: hashes of the words' first bytes, for each length asked for
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,8 +83,11 @@ def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mixed(out + length.astype(np.uint64))
 
 
-def words_of(texts: pa.Array, kind: np.ndarray) -> Words:
-    """Find and hash all words of ``texts``; ``kind`` tells which bytes belong to words."""
+def words_of(texts: pa.Array, kind: np.ndarray, stems: tuple[int, ...] = ()) -> Words:
+    """Find and hash all words of ``texts``; ``kind`` tells which bytes belong to words.
+
+    A stem's hash differs from that of an equal word.
+    """
     offsets, data = text_bytes(texts)
     inside = kind[data]
     begins, ends = inside.copy(), inside.copy()
@@ -97,7 +101,8 @@ def words_of(texts: pa.Array, kind: np.ndarray) -> Words:
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     first = np.searchsorted(start, offsets)
     base = np.repeat(offsets[:-1], np.diff(first))
-    return Words(first, start - base, end - base, _hashes(data, start, end))
+    return Words(first, start - base, end - base, _hashes(data, start, end),
+                 [_hashes(data, start, np.minimum(end, start + n)) ^ np.uint64(n) for n in stems])
 
 
 def grams(hashes: np.ndarray, k: int) -> np.ndarray:
