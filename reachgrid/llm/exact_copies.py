@@ -48,7 +48,7 @@ def _sorted_runs(docs: DataFrame, id_col: str, text_col: str, carried: Column |
     rows = (rows.withColumn("lead", F.substring(normalised(F.substring("text", 1, 256)), 1, 48))
             .withColumn("key", key)
             .withColumn("spread", F.when(F.col("key").isin(frequent), spread).otherwise(F.lit(0).cast("long"))))
-    run = ["lead", "key", "spread"]
+    run = ["lead", "key", *["spread"] * bool(frequent)]
     rows = rows.repartitionByRange(*run).withColumn("content", normalised(F.col("text")))
     group = Window.partitionBy(*run, "content")
     order = group.orderBy(F.col("doc_id").asc_nulls_last())

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachgrid.session import checkpoint_dir
 
+#: Spark's setting for deleting shuffle files when a query has ended.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """Writes a job's intermediate tables as Parquet under ``spark.checkpoint.dir``.
@@ -28,14 +31,13 @@ class Scratch:
         return f"{self.root}/{name}"
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and return the written table.
-
-        Spark deletes the shuffle files behind a written table once the garbage
-        collector has found that nothing refers to them, so it is asked to look.
-        """
-        path = self.path(name)
-        df.write.parquet(path)
-        self.spark._jvm.System.gc()
+        """Write ``df`` and return the written table; the shuffle files behind it go at once."""
+        path, before = self.path(name), self.spark.conf.get(_FREE_SHUFFLES, "false")
+        self.spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_FREE_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:

@@ -87,13 +87,15 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 def _with_roots(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = np.array(size_classes(1 << 40))
+        starts, seen = np.array(size_classes(1 << 40)), set()
         for batch in (b for whole in batches for b in blocks(whole, "text", 4 << 20)):
             size, set_id, roots = [], [], []
             for tokens in _token_sets(batch.column("text"), width):
                 size.append(len(tokens))
                 set_id.append(_set_id(tokens) if len(tokens) else None)
-                roots.append(_roots(tokens, percent, starts) if len(tokens) else tokens)
+                # Equal sets need their roots once in each task, so copies don't multiply.
+                roots.append(_roots(tokens, percent, starts) if len(tokens) and set_id[-1] not in seen else tokens[:0])
+                seen.add(set_id[-1])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "n_shingles": pa.array(size, pa.int64()),
                 "set_id": pa.array(set_id, pa.int64()), "roots": _lists(roots)})
@@ -156,22 +158,21 @@ def near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, percent: i
     rows = scratch.table(_with_roots(docs, width, percent), "rows")
     members = scratch.table(rows.select("doc_id", "text_key", "n_shingles", "set_id"), "members")
 
-    # One row for each distinct set: exact copies are gone before anything is joined.
-    sets = rows.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"), F.first("roots").alias("roots"))
     # Roots with the same sets below them are one tree. The centre of a root is its smallest set in one of ORDERS orders, so a set meets several centres.
     below, turned = Window.partitionBy("root"), F.xxhash64(F.pmod("root", F.lit(ORDERS)))
-    shared = (sets.select("set_id", F.explode("roots").alias("root")).withColumn("turned", F.col("set_id").bitwiseXOR(turned))
+    shared = (rows.select("set_id", F.explode("roots").alias("root")).withColumn("turned", F.col("set_id").bitwiseXOR(turned))
               .withColumn("first", F.min("turned").over(below)).withColumn("last", F.max("turned").over(below))
               .withColumn("members", F.bit_xor(F.xxhash64("set_id")).over(below)).where("first != last")
               .select(F.col("members").alias("tree"), "set_id", F.col("first").bitwiseXOR(turned).alias("centre")).distinct())
     shared = scratch.table(shared, "shared")
+    scratch.drop("rows")
 
-    chosen = sets.join(shared.select("set_id").distinct(), "set_id").select("set_id", F.col("doc.doc_id").alias("own_id"), F.col("doc.text_key").alias("own_key"))
+    # One text for each set that shares a tree.
+    chosen = members.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"))
+    chosen = chosen.join(shared.select("set_id").distinct(), "set_id").select("set_id", F.col("doc.doc_id").alias("own_id"), F.col("doc.text_key").alias("own_key"))
     texts = docs.join(chosen, (F.col("text_key") == F.col("own_key")) & F.col("doc_id").eqNullSafe(F.col("own_id")))
     contents = scratch.table(_contents(texts, width), "contents")
 
-    scratch.drop("rows")
-
     stars = shared.where("set_id != centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
     links = scratch.table(_compared(stars, contents, percent), "links")
     known = components(scratch, links, "known")
