@@ -187,13 +187,20 @@ def near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, percent: i
         F.min("least").alias("least"), F.max("most").alias("most"), F.max("hidden").alias("hidden"), F.min("set_id").alias("set_id"),
         F.count(F.lit(1)).alias("sets"), *[F.bit_or(f"bits{i}").alias(f"bits{i}") for i in range(PARTS)])
     meet = (F.col("u.tree") == F.col("v.tree")) & (F.col("u.node") < F.col("v.node"))
-    opened = scratch.table(nodes.alias("u").join(nodes.alias("v"), meet & _may_link(percent)).select(
-        "u.tree", F.col("u.node").alias("u_node"), F.col("v.node").alias("v_node"), F.col("u.set_id").alias("a"), F.col("v.set_id").alias("b"),
-        (F.col("u.sets") + F.col("v.sets") == 2).alias("single")), "opened")
-    deeper = opened.where("not single").select("tree", "u_node", "v_node")
-    left = deeper.join(leaves, (deeper["tree"] == leaves["tree"]) & (F.col("u_node") == F.col("node"))).select(leaves["*"], "v_node")
-    pairs = left.alias("u").join(leaves.alias("v"), (F.col("u.tree") == F.col("v.tree")) & (F.col("u.v_node") == F.col("v.node")) & _may_link(percent))
-    pairs = opened.where("single").select("a", "b").union(pairs.select("u.set_id", "v.set_id")).distinct()
+    whole = lambda side: F.struct(*[F.col(f"{side}.{c}").alias(c) for c in nodes.columns])
+    first, second = (F.when(F.col("u.sets") >= F.col("v.sets"), whole(x)).otherwise(whole(y)) for x, y in ("uv", "vu"))
+    opened = nodes.alias("u").join(nodes.alias("v"), meet & _may_link(percent)).select("u.tree", first.alias("u"), second.alias("v"))
+    opened = scratch.table(opened, "opened")
+    # The larger node is opened first, and its sets are held against the other node as a whole.
+    below = opened.where("u.sets > 1").select("tree", F.col("u.node").alias("u_node"), "v").join(
+        leaves.withColumnRenamed("tree", "leaf_tree").alias("u"),
+        (F.col("tree") == F.col("leaf_tree")) & (F.col("u_node") == F.col("u.node")) & _may_link(percent))
+    below = below.select("tree", F.struct("u.*").alias("u"), "v")
+    last = below.where("v.sets > 1").select("tree", "u", F.col("v.node").alias("v_node")).join(
+        leaves.withColumnRenamed("tree", "leaf_tree").alias("v"),
+        (F.col("tree") == F.col("leaf_tree")) & (F.col("v_node") == F.col("v.node")) & _may_link(percent))
+    pair = [F.col("u.set_id").alias("a"), F.col("v.set_id").alias("b")]
+    pairs = opened.where("u.sets = 1").select(pair).union(below.where("v.sets = 1").select(pair)).union(last.select(pair)).distinct()
     links = links.union(_compared(pairs, contents, percent))
 
     joined = components(scratch, links, "joined")

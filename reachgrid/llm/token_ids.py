@@ -74,7 +74,9 @@ class TextEncoder:
 
     def word_ids(self, known: _Remembered, word: str) -> bytes:
         """Ids of a word that stands after ``known.lead``; letters alone are one piece."""
-        if word.isalpha() and len(word) <= _LONGEST:
+        if len(word) > _LONGEST:
+            return self._whole(known.lead + word)
+        if word.isalpha():
             if word.isascii():
                 letters = self._space + word if known.lead else word
             elif max(word) < "Ā":

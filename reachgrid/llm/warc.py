@@ -16,7 +16,7 @@ responses. Bytes after the last reachable record are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reachgrid.llm.scratch import Scratch
@@ -62,12 +62,14 @@ def _chunks(spark: SparkSession, path: str) -> DataFrame:
                         F.octet_length("value").cast("long").alias("size"))
 
 
-IN_FILE = Window.partitionBy("file").orderBy("split", "place")
+def _in_file() -> WindowSpec:
+    """Chunks of a file in their order."""
+    return Window.partitionBy("file").orderBy("split", "place")
 
 
 def _start() -> Column:
     """Offset in the file of the mark before a chunk; negative for what stands before the first mark."""
-    return F.sum(F.col("size") + len(BEGIN)).over(IN_FILE) - F.col("size") - 2 * len(BEGIN)
+    return F.sum(F.col("size") + len(BEGIN)).over(_in_file()) - F.col("size") - 2 * len(BEGIN)
 
 
 def _with_payload(records: DataFrame) -> DataFrame:
@@ -90,12 +92,12 @@ def _parsed(chunks: DataFrame) -> DataFrame:
 def _records(scratch: Scratch, chunks: DataFrame) -> DataFrame:
     """The candidates that are records, by pointer jumping from the start of each file."""
     rows = chunks.withColumn("start", _start()).withColumn("next", F.col("start") + len(BEGIN) + F.col("needed"))
-    rows = rows.where("start >= 0").withColumn("follows", F.coalesce(F.lag("next").over(IN_FILE) == F.col("start"), F.lit(False)))
-    rows = scratch.table(rows.withColumn("after", F.lead("start").over(IN_FILE)), "candidates")
+    rows = rows.where("start >= 0").withColumn("follows", F.coalesce(F.lag("next").over(_in_file()) == F.col("start"), F.lit(False)))
+    rows = scratch.table(rows.withColumn("after", F.lead("start").over(_in_file())), "candidates")
     # A run begins where a candidate does not follow the one before it, and where a jump lands.
     lands = rows.where("next != after").select("file", F.col("next").alias("start")).distinct().withColumn("landed", F.lit(True))
     rows = rows.join(lands, ["file", "start"], "left")
-    run = F.max(F.when(~F.col("follows") | F.col("landed"), F.col("start"))).over(IN_FILE)
+    run = F.max(F.when(~F.col("follows") | F.col("landed"), F.col("start"))).over(_in_file())
     rows = scratch.table(rows.withColumn("run", run).drop("follows", "landed", "after"), "runs")
     jumps = rows.groupBy("file", "run").agg(F.max_by("next", "start").alias("next"))
     jumps = scratch.table(jumps.join(jumps.select("file", F.col("run").alias("next")), ["file", "next"], "left_semi"), "jumps_0")
@@ -122,7 +124,7 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
     owners = wanted.select("file", "start", F.col("start").alias("owner"), F.col("next").alias("owner_next"), "head", "http")
     parts = _chunks(spark, path).join(wanted.select("file").distinct(), "file", "left_semi").withColumn("start", _start())
     parts = parts.join(owners, ["file", "start"], "left")
-    last = lambda name: F.last(name, ignorenulls=True).over(IN_FILE)
+    last = lambda name: F.last(name, ignorenulls=True).over(_in_file())
     parts = parts.withColumns({"owner": last("owner"), "owner_next": last("owner_next")}).where("start < owner_next")
     together = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "body"))), lambda p: p["body"]), BEGIN)
     built = parts.groupBy("file", "owner").agg(together.alias("body"), F.max("head").alias("head"), F.max("http").alias("http"))
