@@ -103,15 +103,12 @@ def order_struct() -> Column:
 def top_candidates(bases: DataFrame, gains: DataFrame, k: int = 1000) -> DataFrame:
     """The k best candidates in the total order, without expanding every call to every slot.
 
-    A candidate can only be among the best k if its call is among the k best
-    calls by base (ties kept) and its slot among the k best slots by gain
-    (ties kept): otherwise k candidates beat it on the same slot or call.
+    A candidate can only be among the best k if its call is among the first k
+    calls and its slot among the first k slots in the same order: otherwise k
+    candidates come before it on the same slot or call.
     """
-    call_cut = bases.select("base_i").orderBy(F.desc("base_i")).limit(k).agg(F.min("base_i").alias("_cut"))
-    slot_cut = gains.select("gain_i").orderBy(F.desc("gain_i")).limit(k).agg(F.min("gain_i").alias("_cut"))
-    # Each cut is a single-row aggregate.
-    best_calls = bases.join(F.broadcast(call_cut), F.col("base_i") >= F.col("_cut")).drop("_cut")
-    best_slots = gains.join(F.broadcast(slot_cut), F.col("gain_i") >= F.col("_cut")).drop("_cut")
+    best_calls = bases.orderBy(F.desc("base_i"), "contact_id", "rep", "visit_id").limit(k)
+    best_slots = gains.orderBy(F.desc("gain_i"), "day_idx", "slot_idx").limit(k)
     cand = score_candidates(best_calls, best_slots)
     w = Window.orderBy(F.desc("key"), "contact_id", "rep", "day_idx", "slot_idx", "visit_id")
     return (cand.orderBy(F.desc("key"), "contact_id", "rep", "day_idx", "slot_idx", "visit_id").limit(k)

@@ -151,7 +151,7 @@ class FittedLogistic:
 
 
 def fit_logistic(matrix: DataFrame, vocab: Vocabulary, scaler: Scaler, c: float = 1.0,
-                 max_iter: int = 1000, tol: float = 1e-8) -> FittedLogistic:
+                 max_iter: int = 1000, tol: float = 1e-7) -> FittedLogistic:
     """Minimise sum of log-loss + ||w||^2 / (2C), intercept unpenalised.
 
     MLlib minimises the mean loss + regParam/2 ||w||^2, so regParam = 1/(C n);

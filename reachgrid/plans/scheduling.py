@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reachgrid.operators import assignment, candidates
 from reachgrid.operators.models import LinearModel
 from reachgrid.plans.training import fixed_model
-from reachgrid.session import job_folder
+from reachgrid.session import run_folder
 from reachgrid.sources.call_log import load_current_calls
 from reachgrid.sources.tables import overwrite_table
 
@@ -77,13 +77,13 @@ def book_schedule(spark: SparkSession, data_dir: str, model: LinearModel) -> Dat
 def schedule_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book the fixed-model weekly schedule and write it as a table."""
     schedule = book_schedule(spark, data_dir, fixed_model(spark, data_dir))
-    return overwrite_table(schedule, job_folder(spark, data_dir, "schedule"))
+    return overwrite_table(schedule, run_folder(spark, data_dir, "schedule"))
 
 
 def schedule_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fixed-model schedule partitioned by weekday and read it back."""
     schedule = schedule_calls(spark, data_dir)
-    back = overwrite_table(schedule, job_folder(spark, data_dir, "schedule_by_day"), partition_by=["week_day"])
+    back = overwrite_table(schedule, run_folder(spark, data_dir, "schedule_by_day"), partition_by=["week_day"])
     return back.select(*[F.col(c).cast(schedule.schema[c].dataType) for c in schedule.columns])
 
 
@@ -94,8 +94,9 @@ def _small_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def greedy_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy matching of contacts to rep slots on a two-slot-a-day grid."""
-    matched = assignment.greedy_match(_small_candidates(spark, data_dir))
-    return matched.select("contact_id", "rep", "day_idx", "slot_idx", "visit_id", "logit")
+    model = fixed_model(spark, data_dir)
+    booked = assignment.additive_bookings(_pairs(spark, data_dir, model), _gains(spark, model, small=True))
+    return booked.select("contact_id", "rep", "day_idx", "slot_idx", "visit_id", "logit")
 
 
 def open_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +154,8 @@ def validate_schedule(schedule: DataFrame, calls: DataFrame, grid: DataFrame) ->
     free = (calls.where(F.col("contact_id").isNotNull())
             .join(schedule.select("contact_id"), "contact_id", "left_anti")
             .groupBy("rep").agg(F.count("*").alias("calls"))
-            .join(schedule.groupBy("rep").agg(F.count("*").alias("booked")), "rep", "left")
+            .join(schedule.join(F.broadcast(grid), ["day_idx", "slot_idx"], "left_semi")
+                  .groupBy("rep").agg(F.count_distinct("day_idx", "slot_idx").alias("booked")), "rep", "left")
             .agg(F.sum(F.col("calls") * (F.lit(n_slots) - F.coalesce(F.col("booked"), F.lit(0)))).alias("v")))
     parts = [("contact_twice", contact_twice), ("rep_slot_twice", rep_slot_twice),
              ("unknown_call", unknown), ("off_grid", off_grid), ("bookable_left", free)]
@@ -175,7 +177,7 @@ def fitted_schedule_model(spark: SparkSession, data_dir: str) -> LinearModel:
     from reachgrid.plans.training import fit_balanced, prepare_training
 
     fitted = fit_balanced(prepare_training(spark, data_dir))
-    folder = job_folder(spark, data_dir, "schedule_model")
+    folder = run_folder(spark, data_dir, "schedule_model")
     overwrite_table(fitted.scaled.to_frame(spark), f"{folder}/coefficients", read_back=False)
     overwrite_table(fitted.raw.to_frame(spark), f"{folder}/raw_weights", read_back=False)
     return fitted.raw
@@ -186,7 +188,7 @@ def score_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fitted_schedule_model(spark, data_dir)
     scored = candidates.score_candidates(_bases(spark, data_dir, model), _gains(spark, model)).select(
         "visit_id", "contact_id", "rep", "day_idx", "slot_idx", "probability")
-    return overwrite_table(scored, job_folder(spark, data_dir, "slot_scores"))
+    return overwrite_table(scored, run_folder(spark, data_dir, "slot_scores"))
 
 
 def end_to_end_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +198,7 @@ def end_to_end_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     load_visits(spark, data_dir)
     model = fitted_schedule_model(spark, data_dir)
     schedule = book_schedule(spark, data_dir, model)
-    back = overwrite_table(schedule, job_folder(spark, data_dir, "weekly_schedule"), partition_by=["week_day"])
+    back = overwrite_table(schedule, run_folder(spark, data_dir, "weekly_schedule"), partition_by=["week_day"])
     return back.select(*[F.col(c).cast(schedule.schema[c].dataType) for c in schedule.columns])
 
 
@@ -221,6 +223,6 @@ def slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounds the fixed-model schedule needed: per round, pairs whose booking changed and pairs booked."""
     model = fixed_model(spark, data_dir)
-    _, _, history = assignment.settle_rounds(_pairs(spark, data_dir, model), _gains(spark, model))
-    # One row per round: bounded by the round limit.
+    _, history = assignment.settle_rounds(_pairs(spark, data_dir, model), _gains(spark, model))
+    # One row per round.
     return spark.createDataFrame(history, "round int, changed_pairs bigint, booked_pairs bigint")

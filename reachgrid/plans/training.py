@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reachgrid.operators import encoding, features, metrics, models, sampling
 from reachgrid.operators.encoding import Vocabulary
 from reachgrid.operators.models import FittedLogistic, LinearModel, Scaler
-from reachgrid.session import job_folder
+from reachgrid.session import run_folder
 from reachgrid.sources.call_log import load_current_calls, read_call_log, table_path
 from reachgrid.sources.tables import overwrite_table
 
@@ -44,7 +44,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model's feature table and return it as read back."""
     rows = features.build_features(_calls(spark, data_dir))
-    return overwrite_table(rows, job_folder(spark, data_dir, "features"))
+    return overwrite_table(rows, run_folder(spark, data_dir, "features"))
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def prepare_training(spark: SparkSession, data_dir: str, seed: int = 1) -> Train
     quotas = sampling.stratified_test_quotas(counts)
     split = sampling.pick_by_quota(rows, quotas, seed=seed, purpose="split", flag="_test")
     split = split.withColumn("split", F.when(F.col("_test"), "test").otherwise("train")).drop("_test")
-    split = overwrite_table(split, job_folder(spark, data_dir, "split"))
+    split = overwrite_table(split, run_folder(spark, data_dir, "split"))
     vocab = encoding.fit_vocabulary(rows)
     scaler = models.fit_scaler(split.where(F.col("split") == "train"))
     return Training(split, vocab, scaler, counts, quotas)
@@ -193,7 +193,7 @@ def train_models(spark: SparkSession, data_dir: str) -> tuple[Training, FittedLo
     """Fit both logistic models and save vocabulary, scaler and coefficients."""
     t = prepare_training(spark, data_dir)
     base, balanced = fit_baseline(t), fit_balanced(t)
-    folder = job_folder(spark, data_dir, "models")
+    folder = run_folder(spark, data_dir, "models")
     overwrite_table(t.vocab.to_frame(spark), f"{folder}/vocabulary", read_back=False)
     overwrite_table(t.scaler.to_frame(spark), f"{folder}/scaler", read_back=False)
     overwrite_table(base.scaled.to_frame(spark), f"{folder}/logistic", read_back=False)

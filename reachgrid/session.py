@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -21,12 +22,13 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "reachgrid", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:  # else the cluster's own setting holds
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -63,10 +65,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def job_folder(spark: SparkSession, data_dir: str, job: str) -> str:
-    """Stable output folder of ``job`` run over the tables in ``data_dir``.
+    """Stable folder of ``job`` over the tables in ``data_dir``, from which a stream goes on.
 
-    Lives in the shared checkpoint folder, so reruns over the same input
-    replace their earlier output.
+    Lives in the shared checkpoint folder. Addresses of other stores count as
+    given; only local paths depend on the working folder.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_dir(spark)}/reachgrid_tables/{digest}/{job}"
+
+
+def run_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A new output folder for this run of ``job``: no other run or query writes to it."""
+    return f"{job_folder(spark, data_dir, job)}/run-{uuid.uuid4().hex}"
