@@ -55,10 +55,9 @@ def slot_gains(grid: DataFrame, model: LinearModel) -> DataFrame:
     rank orders slots by gain descending, then day_idx, slot_idx.  The grid is
     a fixed-size dimension (7 x slots per day), ranked in one task.
     """
-    gain = (model.category_weight("week_day", F.col("week_day"))
-            + F.lit(model.numeric_weight("activity_minute")) * F.col("slot_minute"))
+    gain = F.col("day_gain") + F.lit(model.numeric.get("activity_minute", 0.0)) * F.col("slot_minute")
     w = Window.orderBy(F.desc("gain_i"), "day_idx", "slot_idx")
-    return (grid.withColumn("gain", gain).withColumn("gain_i", scaled(F.col("gain")))
+    return (model.with_sum(grid, "day_gain", ["week_day"]).withColumn("gain", gain).drop("day_gain").withColumn("gain_i", scaled(F.col("gain")))
             .withColumn("rank", F.row_number().over(w).cast("int")))
 
 
@@ -70,12 +69,8 @@ def call_bases(calls: DataFrame, model: LinearModel) -> DataFrame:
     """
     # Contact statistics count every current call of the name, with or without an id.
     rows = with_contact_stats(calls).where(F.col("contact_id").isNotNull())
-    base = (F.lit(float(model.intercept))
-            + model.base_logit({"rep": F.col("rep"), "specialty": F.col("specialty"),
-                                "product": F.col("product"), "n_visits": F.col("n_visits"),
-                                "success_rate": F.col("success_rate")},
-                               ["rep", "specialty", "product", "n_visits", "success_rate"]))
-    return rows.withColumn("base", base).withColumn("base_i", scaled(F.col("base")))
+    rows = model.with_sum(rows, "base", ["rep", "specialty", "product", "n_visits", "success_rate"], model.intercept)
+    return rows.withColumn("base_i", scaled(F.col("base")))
 
 
 def expand_candidates(calls: DataFrame, grid: DataFrame) -> DataFrame:

@@ -1,152 +1,110 @@
 """One-hot vocabulary and feature vectors of the feature rows.
 
 Blocks come in a fixed order (rep, specialty, product, week_day).  Each block's
-categories are its distinct values in code-point order, none dropped; the
-weekday block always holds all seven day names so any slot can be encoded.
-The vocabulary is model-sized: it is fitted with a distributed distinct, then
-held on the driver like any fitted encoder.
+categories are its distinct values in code-point order, none dropped; weekdays
+(and months, where used) are always listed in full so any slot can be encoded.
+Reps grow with the log, so the vocabulary is a table that rows are joined with.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import OneHotEncoderModel, OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachgrid.functions.calendar import WEEK_DAYS
 from reachgrid.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from reachgrid.sources.tables import stored
 
-# Largest vocabulary held on the driver and broadcast to the tasks.
-MAX_VOCABULARY = 2_000_000
+# Blocks whose categories are known beforehand and always listed in full.
+FULL_BLOCKS = {"week_day": list(WEEK_DAYS), "month": [str(m) for m in range(1, 13)]}
+# Blocks of up to so many categories are broadcast; larger ones are left to Spark's own size check.
+SMALL_BLOCK = 10_000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Fitted one-hot vocabulary: categories of each block in index order."""
+    """Fitted one-hot vocabulary: (feature, category, index, position) rows, and the size of each block in order."""
 
-    blocks: dict[str, list[str]]
-
-    @property
-    def sizes(self) -> dict[str, int]:
-        return {b: len(c) for b, c in self.blocks.items()}
-
-    def offset(self, block: str) -> int:
-        total = 0
-        for name in CATEGORICAL_FEATURES:
-            if name == block:
-                return total
-            total += len(self.blocks[name])
-        raise KeyError(block)
+    table: DataFrame
+    sizes: dict[str, int]
 
     @property
     def width(self) -> int:
         """Number of indicator positions (W)."""
         return sum(self.sizes.values())
 
-    def rows(self) -> list[tuple[str, str, int, int]]:
-        out = []
-        for block in CATEGORICAL_FEATURES:
-            base = self.offset(block)
-            out.extend((block, cat, i, base + i) for i, cat in enumerate(self.blocks[block]))
-        return out
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """(feature, category, index, position) rows."""
-        return spark.createDataFrame(self.rows(), "feature string, category string, index int, position int")
-
-
-def fit_vocabulary(rows: DataFrame) -> Vocabulary:
-    """Distinct categories of each block over the feature rows, plus all seven weekdays."""
-    spark = rows.sparkSession
-    values = None
-    for block in CATEGORICAL_FEATURES:
-        part = rows.select(F.lit(block).alias("feature"), F.col(block).cast("string").alias("category"))
-        values = part if values is None else values.unionByName(part)
-    days = spark.createDataFrame([("week_day", d) for d in WEEK_DAYS], "feature string, category string")
-    distinct = (values.unionByName(days).where(F.col("category").isNotNull())
-                .distinct())
-    size = distinct.count()
-    if size > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {size} categories exceeds {MAX_VOCABULARY}")
-    ranked = distinct.withColumn(
-        "index", F.row_number().over(Window.partitionBy("feature").orderBy("category")) - 1)
-    blocks: dict[str, list[str]] = {b: [] for b in CATEGORICAL_FEATURES}
-    for r in sorted(ranked.collect(), key=lambda r: (r["feature"], r["index"])):
-        blocks[r["feature"]].append(r["category"])
-    return Vocabulary(blocks)
-
-
-def index_frame(spark: SparkSession, vocab: Vocabulary) -> DataFrame:
-    """Vocabulary rows for lookups; broadcast, since its size was checked when fitted."""
-    return F.broadcast(vocab.to_frame(spark))
 
-
-def one_hot_encode(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """(visit_id, feature, category, index, position): four rows per feature row."""
-    spark = rows.sparkSession
-    pairs = F.array(*[F.struct(F.lit(b).alias("feature"), F.col(b).cast("string").alias("category"))
-                      for b in CATEGORICAL_FEATURES])
-    long = rows.select("visit_id", F.inline(pairs))
-    return long.join(index_frame(spark, vocab), ["feature", "category"], "inner").select(
-        "visit_id", "feature", "category", "index", "position")
+def _categories(blocks: Sequence[str]) -> Column:
+    """Array of a row's (feature, category) pairs."""
+    return F.array(*[F.struct(F.lit(b).alias("feature"), F.col(b).cast("string").alias("category")) for b in blocks])
 
 
-def with_indices(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Add ``<block>_idx`` (double, the index within the block) for each categorical block.
+def fit_vocabulary(rows: DataFrame, blocks: Sequence[str] = CATEGORICAL_FEATURES) -> Vocabulary:
+    """Number the distinct categories of each block over the feature rows.
 
-    Values outside the vocabulary get a null index.
+    Categories are sorted over many tasks. Each task's first number comes from
+    the counts of the tasks before it, a table with a row per task and block.
     """
-    spark = rows.sparkSession
-    lookup = vocab.to_frame(spark)
-    out = rows
-    for block in CATEGORICAL_FEATURES:
-        part = F.broadcast(lookup.where(F.col("feature") == block)
-                           .select(F.col("category").alias(f"_{block}_cat"),
-                                   F.col("index").cast("double").alias(f"{block}_idx")))
-        out = (out.join(part, F.col(block).cast("string") == F.col(f"_{block}_cat"), "left")
-               .drop(f"_{block}_cat"))
-    return out
+    full = rows.sparkSession.createDataFrame([(b, c) for b in blocks for c in FULL_BLOCKS.get(b, [])], "feature string, category string")
+    distinct = rows.select(F.inline(_categories(blocks))).unionByName(full).where(F.col("category").isNotNull()).distinct()
+    ordered = stored(distinct.repartitionByRange("feature", "category").withColumn("part", F.spark_partition_id()), "categories")
+    place = F.array_position(F.array(*[F.lit(b) for b in blocks]), F.col("feature"))
+    earlier = Window.orderBy("place", "part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ordered.groupBy("feature", "part").agg(F.count("*").alias("n")).withColumn("place", place)
+    firsts = counts.select("feature", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")).withColumn(
+        "block_first", F.min("first").over(Window.partitionBy("feature")))
+    own = F.row_number().over(Window.partitionBy("feature", "part").orderBy("category")) - 1
+    table = stored(ordered.join(F.broadcast(firsts), ["feature", "part"]).withColumn("own", own).select(
+        "feature", "category", (F.col("first") - F.col("block_first") + F.col("own")).cast("int").alias("index"),
+        (F.col("first") + F.col("own")).cast("int").alias("position")), "vocabulary")
+    sizes = {r["feature"]: r["count"] for r in table.groupBy("feature").count().collect()}
+    return Vocabulary(table, {b: sizes.get(b, 0) for b in blocks})
+
+
+def look_up(rows: DataFrame, table: DataFrame, sizes: dict[str, int], feature: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the row's category of ``feature`` in ``table``; null where it isn't listed."""
+    key = f"_{feature}_category"
+    part = table.where(F.col("feature") == feature).select(F.col("category").alias(key), F.col(value).alias(name))
+    if sizes[feature] <= SMALL_BLOCK:
+        part = F.broadcast(part)
+    return rows.join(part, F.col(feature).cast("string") == F.col(key), "left").drop(key)
+
+
+def one_hot_encode(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """(visit_id, feature, category, index, position): four rows per feature row."""
+    long = rows.select("visit_id", F.inline(_categories(list(vocab.sizes))))
+    return long.join(vocab.table, ["feature", "category"]).select("visit_id", "feature", "category", "index", "position")
 
 
 def assemble_entries(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Non-zero layout of each unscaled model vector as (visit_id, position, value) rows."""
-    width = vocab.width
-    indicators = one_hot_encode(rows, vocab).select(
-        "visit_id", "position", F.lit(1.0).alias("value"))
-    numeric = F.array(*[F.struct(F.lit(width + i).alias("position"), F.col(c).cast("double").alias("value"))
+    indicators = one_hot_encode(rows, vocab).select("visit_id", "position", F.lit(1.0).alias("value"))
+    numeric = F.array(*[F.struct(F.lit(vocab.width + i).alias("position"), F.col(c).cast("double").alias("value"))
                         for i, c in enumerate(NUMERIC_FEATURES)])
     return indicators.unionByName(rows.select("visit_id", F.inline(numeric)))
 
 
-def encoder_model(spark: SparkSession, vocab: Vocabulary):
+def encoder_model(rows: DataFrame, vocab: Vocabulary) -> OneHotEncoderModel:
     """OneHotEncoder fitted on the vocabulary sizes (no category dropped)."""
-    cols = [f"{b}_idx" for b in CATEGORICAL_FEATURES]
-    sizes = spark.createDataFrame([tuple(float(vocab.sizes[b] - 1) for b in CATEGORICAL_FEATURES)],
-                                  ", ".join(f"{c} double" for c in cols))
-    encoder = OneHotEncoder(inputCols=cols, outputCols=[f"{b}_vec" for b in CATEGORICAL_FEATURES],
+    sizes = rows.sparkSession.createDataFrame([tuple(float(n - 1) for n in vocab.sizes.values())],
+                                              ", ".join(f"{b}_idx double" for b in vocab.sizes))
+    encoder = OneHotEncoder(inputCols=[f"{b}_idx" for b in vocab.sizes], outputCols=[f"{b}_vec" for b in vocab.sizes],
                             dropLast=False, handleInvalid="error")
     return encoder.fit(sizes)
 
 
 def feature_vectors(rows: DataFrame, vocab: Vocabulary, numeric_cols: list[str]) -> DataFrame:
-    """Add ``features``: the four one-hot blocks, then ``numeric_cols``, as one sparse vector."""
-    spark = rows.sparkSession
-    indexed = with_indices(rows, vocab)
-    encoded = encoder_model(spark, vocab).transform(indexed)
-    assembler = VectorAssembler(inputCols=[f"{b}_vec" for b in CATEGORICAL_FEATURES] + numeric_cols,
-                                outputCol="features")
-    return assembler.transform(encoded)
-
-
-def feature_names(vocab: Vocabulary) -> list[tuple[str, str | None]]:
-    """(feature, category) of every vector position; category is None for numeric ones."""
-    names: list[tuple[str, str | None]] = []
-    for block in CATEGORICAL_FEATURES:
-        names.extend((block, c) for c in vocab.blocks[block])
-    names.extend((c, None) for c in NUMERIC_FEATURES)
-    return names
+    """Add ``features``: the one-hot blocks, then ``numeric_cols``, as one sparse vector."""
+    encoder = encoder_model(rows, vocab)
+    for block in vocab.sizes:
+        rows = look_up(rows, vocab.table, vocab.sizes, block, "index", f"{block}_idx").withColumn(
+            f"{block}_idx", F.col(f"{block}_idx").cast("double"))
+    assembler = VectorAssembler(inputCols=[f"{b}_vec" for b in vocab.sizes] + numeric_cols, outputCol="features")
+    return assembler.transform(encoder.transform(rows))
 
 
 # DuckDB statements of the vocabulary and encodings over a relation ``feat``

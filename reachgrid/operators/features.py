@@ -3,17 +3,18 @@
 The contact statistics are frequency and target-rate encodings keyed by the
 exact contact name.  They are computed as a grouped aggregate (combined
 map-side) and joined back, rather than as a window, so a contact holding a
-large share of the rows is never sorted in one task; adaptive execution
-splits its skewed join partition.
+large share of the rows is never sorted in one task.  The aggregate is written as a
+table first: only then can adaptive execution split that contact's join partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachgrid.operators.calendar_ops import with_calendar
 from reachgrid.sources.call_log import MISSED, REACHED
+from reachgrid.sources.tables import stored
 
 FEATURE_COLUMNS = ["rep", "activity_minute", "n_visits", "success_rate", "specialty", "product", "week_day"]
 NUMERIC_FEATURES = ["activity_minute", "n_visits", "success_rate"]
@@ -34,7 +35,7 @@ def name_stats(calls: DataFrame, key: str = "contact_name") -> DataFrame:
 
 def with_contact_stats(calls: DataFrame, key: str = "contact_name") -> DataFrame:
     """Add n_visits and success_rate of each call's contact, computed over ``calls``."""
-    stats = name_stats(calls, key).select(key, "n_visits", "success_rate")
+    stats = stored(name_stats(calls, key).select(key, "n_visits", "success_rate"), "contact_stats")
     return calls.join(stats, key, "left")
 
 
@@ -87,7 +88,7 @@ def attach_contact_stats(calls: DataFrame, cutoff: str = "2024-07-01") -> DataFr
     attached to calls dated on or after it (0 and 0.0 for unseen names)."""
     dated = with_calendar(calls).where(F.col("visit_date").isNotNull())
     cut = F.to_date(F.lit(cutoff))
-    history = name_stats(dated.where(F.col("visit_date") < cut))
+    history = stored(name_stats(dated.where(F.col("visit_date") < cut)), "contact_history")
     later = dated.where(F.col("visit_date") >= cut).select("visit_id", "contact_name")
     return (later.join(history, "contact_name", "left")
             .select("visit_id", "contact_name",
@@ -95,6 +96,33 @@ def attach_contact_stats(calls: DataFrame, cutoff: str = "2024-07-01") -> DataFr
                     F.coalesce(F.col("success_rate"), F.lit(0.0)).alias("prior_success_rate")))
 
 
+def with_past(rows: DataFrame, dated: DataFrame, key: str, calls: str, rate: str) -> DataFrame:
+    """Add the number of calls of the row's ``key`` on earlier days, and the share of them that connected.
+
+    Calls are first counted per key and day, so a running sum sees one row a day
+    however many calls a key has. Keys without earlier calls get 0 and 0.0.
+    """
+    before = Window.partitionBy(key).orderBy("visit_date").rowsBetween(Window.unboundedPreceding, -1)
+    daily = dated.where(F.col("visit_date").isNotNull()).groupBy(key, "visit_date").agg(
+        F.count("*").alias("n"), F.sum(reached_flag()).alias("reached"))
+    past = stored(daily.select(key, "visit_date", F.sum("n").over(before).alias(calls),
+                               (F.sum("reached").over(before) / F.sum("n").over(before)).alias(rate)), "past")
+    return rows.join(past, [key, "visit_date"], "left").withColumns({
+        calls: F.coalesce(calls, F.lit(0)).cast("long"), rate: F.coalesce(rate, F.lit(0.0))})
+
+
+def build_leak_free_features(calls: DataFrame) -> DataFrame:
+    """The model's feature rows with statistics of each call's past only, the rep's reach rate and the month."""
+    dated = with_calendar(calls).withColumn("label", label_column())
+    rows = dated.where(F.col("label").isNotNull() & F.col("visit_date").isNotNull()
+                       & F.col("activity_minute").isNotNull() & F.col("specialty").isNotNull())
+    rows = with_past(rows, dated, "contact_name", "prior_visits", "prior_success_rate")
+    rows = with_past(rows, dated, "rep", "rep_prior_calls", "rep_prior_success_rate")
+    return rows.select("visit_id", "visit_date", "contact_id", "contact_name", "rep", "activity_minute", "prior_visits",
+                       "prior_success_rate", "rep_prior_calls", "rep_prior_success_rate", "specialty", "product", "week_day",
+                       F.month("visit_date").alias("month"), "label")
+
+
 _STATS_SQL = """stats AS (SELECT contact_name, count(*) AS n_visits,
   CAST(sum(CASE WHEN outcome = 'reached' THEN 1 ELSE 0 END) AS BIGINT) AS successes FROM cur GROUP BY 1)"""
 

@@ -3,85 +3,72 @@
 A linear model over one-hot blocks is additive: its logit is an intercept plus
 one weight per categorical value plus numeric weights times raw values.  Both
 the fixed model table and fitted MLlib models are held in that form
-(``LinearModel``), so every scorer is a native column expression and the
+(``LinearModel``), so every scorer is a join and a native expression, and the
 schedule can split a logit into a per-call part and a per-slot part.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachgrid.operators.encoding import Vocabulary, feature_names, feature_vectors
+from reachgrid.operators.encoding import Vocabulary, feature_vectors, look_up
 from reachgrid.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from reachgrid.sources.tables import stored
 
-# Largest weight table turned into literal lookups inside the scoring expression.
-MAX_MODEL_ROWS = 100_000
+# No limit on optimizer steps: a fit ends when it has converged.
+UNTIL_CONVERGED = 2**31 - 1
 
 
 @dataclass
 class LinearModel:
-    """Additive logit: intercept + numeric weights x raw values + one weight per category."""
+    """Additive logit: intercept + numeric weights x raw values + one weight per category.
 
-    intercept: float = 0.0
-    numeric: dict[str, float] = field(default_factory=dict)
-    categorical: dict[str, dict[str, float]] = field(default_factory=dict)
+    Category weights are a table (feature, category, weight), since reps grow
+    with the log; ``sizes`` holds the number of categories of each feature.
+    """
 
-    def to_rows(self) -> list[tuple[str, str | None, float]]:
-        rows: list[tuple[str, str | None, float]] = [("intercept", None, self.intercept)]
-        rows.extend((f, None, w) for f, w in self.numeric.items())
-        for f, cats in self.categorical.items():
-            rows.extend((f, c, w) for c, w in cats.items())
-        return rows
+    intercept: float
+    numeric: dict[str, float]
+    categories: DataFrame
+    sizes: dict[str, int]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.to_rows(), "feature string, category string, weight double")
-
-    def category_weight(self, feature: str, value: Column) -> Column:
-        """Weight of a categorical value; null or unlisted values add 0."""
-        cats = self.categorical.get(feature) or {}
-        if not cats:
-            return F.lit(0.0)
-        lookup = F.create_map(*[x for c, w in cats.items() for x in (F.lit(c), F.lit(float(w)))])
-        return F.coalesce(F.try_element_at(lookup, value.cast("string")), F.lit(0.0))
-
-    def numeric_weight(self, feature: str) -> float:
-        return float(self.numeric.get(feature, 0.0))
-
-    def base_logit(self, cols: dict[str, Column], parts: list[str]) -> Column:
-        """Sum of the intercept-free contributions of the named features."""
-        total = F.lit(0.0)
-        for f in parts:
-            if f in NUMERIC_FEATURES:
-                total = total + F.lit(self.numeric_weight(f)) * cols[f].cast("double")
-            else:
-                total = total + self.category_weight(f, cols[f])
-        return total
-
-    def logit(self, cols: dict[str, Column]) -> Column:
-        """Full logit of rows whose feature columns are given by name."""
-        parts = [f for f in CATEGORICAL_FEATURES + NUMERIC_FEATURES if f in cols]
-        return F.lit(float(self.intercept)) + self.base_logit(cols, parts)
+        """All weights as (feature, category, weight) rows."""
+        single = [("intercept", None, self.intercept)] + [(f, None, w) for f, w in self.numeric.items()]
+        return spark.createDataFrame(single, "feature string, category string, weight double").unionByName(
+            self.categories.select("feature", "category", "weight"))
+
+    def with_sum(self, rows: DataFrame, name: str, features: Sequence[str], start: float = 0.0) -> DataFrame:
+        """Add ``name``: ``start`` plus what ``features`` add to the logit.
+
+        Null or unlisted categories add 0; features that the model lacks do too.
+        """
+        total, used = F.lit(0.0), []
+        for f in features:
+            if f in self.numeric:
+                total = total + F.lit(self.numeric[f]) * F.col(f).cast("double")
+            elif self.sizes.get(f):
+                used.append(f"_{f}_weight")
+                rows = look_up(rows, self.categories, self.sizes, f, "weight", used[-1])
+                total = total + F.coalesce(F.col(used[-1]), F.lit(0.0))
+        return rows.withColumn(name, F.lit(start) + total).drop(*used)
 
 
 def load_linear_model(weights: DataFrame) -> LinearModel:
-    """Read a (feature, category, weight) table; the table is model-sized and checked."""
-    n = weights.count()
-    if n > MAX_MODEL_ROWS:
-        raise ValueError(f"model table of {n} rows exceeds {MAX_MODEL_ROWS}")
-    model = LinearModel()
-    for r in weights.collect():
-        if r["feature"] == "intercept":
-            model.intercept = float(r["weight"])
-        elif r["category"] is None:
-            model.numeric[r["feature"]] = float(r["weight"])
-        else:
-            model.categorical.setdefault(r["feature"], {})[r["category"]] = float(r["weight"])
-    return model
+    """Read a (feature, category, weight) table; only the weights without a category are collected."""
+    single = {r["feature"]: float(r["weight"]) for r in weights.where(F.col("category").isNull()).collect()}
+    categories = weights.where(F.col("category").isNotNull())
+    sizes = {r["feature"]: r["count"] for r in categories.groupBy("feature").count().collect()}
+    return LinearModel(single.get("intercept", 0.0), {f: single[f] for f in NUMERIC_FEATURES if f in single},
+                       categories, {f: sizes[f] for f in CATEGORICAL_FEATURES if f in sizes})
 
 
 def sigmoid(logit: Column) -> Column:
@@ -89,14 +76,10 @@ def sigmoid(logit: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
 
 
-def feature_cols(df: DataFrame) -> dict[str, Column]:
-    return {f: F.col(f) for f in CATEGORICAL_FEATURES + NUMERIC_FEATURES if f in df.columns}
-
-
 def score(df: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``logit`` and ``probability`` from the row's own features."""
-    logit = model.logit(feature_cols(df))
-    return df.withColumn("logit", logit).withColumn("probability", sigmoid(F.col("logit")))
+    features = [f for f in [*model.sizes, *model.numeric] if f in df.columns]
+    return model.with_sum(df, "logit", features, model.intercept).withColumn("probability", sigmoid(F.col("logit")))
 
 
 # ---------------------------------------------------------------- scaling
@@ -112,22 +95,19 @@ class Scaler:
     def divisors(self) -> dict[str, float]:
         return {f: (s if s and not math.isnan(s) and s != 0.0 else 1.0) for f, s in self.std_pop.items()}
 
-    def rows(self) -> list[tuple[str, int, float, float]]:
-        return [(f, self.train_rows, self.std_pop[f], self.divisors[f]) for f in NUMERIC_FEATURES]
-
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.rows(), "feature string, train_rows long, std_pop double, divisor double")
+        rows = [(f, self.train_rows, s, self.divisors[f]) for f, s in self.std_pop.items()]
+        return spark.createDataFrame(rows, "feature string, train_rows long, std_pop double, divisor double")
 
-    def transform(self, df: DataFrame, suffix: str = "_scaled") -> DataFrame:
-        d = self.divisors
-        return df.withColumns({f"{f}{suffix}": F.col(f).cast("double") / F.lit(d[f]) for f in NUMERIC_FEATURES})
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``<feature>_scaled`` for each numeric feature."""
+        return df.withColumns({f"{f}_scaled": F.col(f).cast("double") / F.lit(d) for f, d in self.divisors.items()})
 
 
-def fit_scaler(train: DataFrame) -> Scaler:
+def fit_scaler(train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> Scaler:
     """Population standard deviation of each numeric feature over the train rows."""
-    aggs = [F.count("*").alias("_n")] + [F.stddev_pop(F.col(f).cast("double")).alias(f) for f in NUMERIC_FEATURES]
-    r = train.agg(*aggs).collect()[0]
-    return Scaler(int(r["_n"]), {f: (float(r[f]) if r[f] is not None else 0.0) for f in NUMERIC_FEATURES})
+    r = train.agg(F.count("*").alias("_n"), *[F.stddev_pop(F.col(f).cast("double")).alias(f) for f in numeric]).first()
+    return Scaler(int(r["_n"]), {f: (float(r[f]) if r[f] is not None else 0.0) for f in numeric})
 
 
 # ---------------------------------------------------------------- fitting
@@ -137,7 +117,7 @@ SCALED = [f"{f}_scaled" for f in NUMERIC_FEATURES]
 
 def model_matrix(rows: DataFrame, vocab: Vocabulary, scaler: Scaler) -> DataFrame:
     """Rows with the scaled ``features`` vector (one-hot blocks, then scaled numerics)."""
-    return feature_vectors(scaler.transform(rows), vocab, SCALED)
+    return feature_vectors(scaler.transform(rows), vocab, [f"{f}_scaled" for f in scaler.std_pop])
 
 
 @dataclass
@@ -151,7 +131,7 @@ class FittedLogistic:
 
 
 def fit_logistic(matrix: DataFrame, vocab: Vocabulary, scaler: Scaler, c: float = 1.0,
-                 max_iter: int = 1000, tol: float = 1e-7) -> FittedLogistic:
+                 max_iter: int = UNTIL_CONVERGED, tol: float = 1e-7) -> FittedLogistic:
     """Minimise sum of log-loss + ||w||^2 / (2C), intercept unpenalised.
 
     MLlib minimises the mean loss + regParam/2 ||w||^2, so regParam = 1/(C n);
@@ -162,19 +142,14 @@ def fit_logistic(matrix: DataFrame, vocab: Vocabulary, scaler: Scaler, c: float
                             regParam=1.0 / (c * max(n, 1)), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
     fitted = lr.fit(matrix)
-    weights = fitted.coefficients.toArray().tolist()
-    names = feature_names(vocab)
-    scaled = LinearModel(intercept=float(fitted.intercept))
-    raw = LinearModel(intercept=float(fitted.intercept))
-    divisors = scaler.divisors
-    for (feature, category), w in zip(names, weights):
-        if category is None:
-            scaled.numeric[feature] = float(w)
-            raw.numeric[feature] = float(w) / divisors[feature]
-        else:
-            scaled.categorical.setdefault(feature, {})[category] = float(w)
-            raw.categorical.setdefault(feature, {})[category] = float(w)
-    return FittedLogistic(scaled, raw, n, fitted.summary.totalIterations)
+    weights, width, spark = fitted.coefficients.toArray(), vocab.width, matrix.sparkSession
+    indicators = spark.createDataFrame(pd.DataFrame({"position": np.arange(width, dtype=np.int32), "weight": weights[:width]}))
+    categories = stored(vocab.table.join(indicators, "position").select("feature", "category", "weight"), "weights")
+    numeric = {f: float(w) for f, w in zip(scaler.std_pop, weights[width:], strict=True)}
+    raw = {f: w / scaler.divisors[f] for f, w in numeric.items()}
+    intercept = float(fitted.intercept)
+    return FittedLogistic(LinearModel(intercept, numeric, categories, vocab.sizes), LinearModel(intercept, raw, categories, vocab.sizes),
+                          n, fitted.summary.totalIterations)
 
 
 def fit_mlp(matrix: DataFrame, vocab: Vocabulary, hidden: int = 10, max_iter: int = 100,

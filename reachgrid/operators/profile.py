@@ -88,6 +88,21 @@ def successes_by_weekday(calls: DataFrame) -> DataFrame:
     return _per_weekday(calls.sparkSession, counts, "successes")
 
 
+def rep_success_rates(calls: DataFrame) -> DataFrame:
+    """Calls and share of connected calls per rep, compared as stored and without smoothing."""
+    return (calls.groupBy("rep").agg(F.count("*").alias("calls"), _count_reached().alias("successes"))
+            .withColumn("success_rate", F.col("successes") / F.col("calls")))
+
+
+def month_of_year_effect(calls: DataFrame) -> DataFrame:
+    """Calls and share of connected calls per calendar month over all years, always twelve rows."""
+    counts = (with_calendar(calls).where(F.col("visit_date").isNotNull()).groupBy(F.month("visit_date").alias("month"))
+              .agg(F.count("*").alias("n"), _count_reached().alias("hits")))
+    return calls.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month")).join(F.broadcast(counts), "month", "left").select(
+        "month", F.coalesce("n", F.lit(0)).cast("long").alias("calls"), F.coalesce("hits", F.lit(0)).cast("long").alias("successes"),
+        (F.col("hits") / F.col("n")).alias("success_rate"))
+
+
 def max_durations(calls: DataFrame) -> DataFrame:
     """Longest dialling and talk time; null and NaN are ignored."""
     def clean(c: str) -> F.Column:

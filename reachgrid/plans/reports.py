@@ -139,3 +139,13 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """visit_ids with several log rows."""
     return profile.duplicate_visits(_log(spark, data_dir))
+
+
+def rep_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each rep's current calls that connected."""
+    return profile.rep_success_rates(load_current_calls(spark, data_dir))
+
+
+def month_of_year_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current calls and reach rate per calendar month."""
+    return profile.month_of_year_effect(load_current_calls(spark, data_dir))

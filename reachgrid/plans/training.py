@@ -10,6 +10,7 @@ checkpoint folder, which also cuts their lineage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,7 +22,7 @@ from reachgrid.operators import encoding, features, metrics, models, sampling
 from reachgrid.operators.encoding import Vocabulary
 from reachgrid.operators.models import FittedLogistic, LinearModel, Scaler
 from reachgrid.session import run_folder
-from reachgrid.sources.call_log import load_current_calls, read_call_log, table_path
+from reachgrid.sources.call_log import load_current_calls, table_path
 from reachgrid.sources.tables import overwrite_table
 
 
@@ -75,7 +76,7 @@ def attach_contact_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoder_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted one-hot vocabulary of the feature table."""
     rows = build_feature_rows(spark, data_dir)
-    return encoding.fit_vocabulary(rows).to_frame(spark)
+    return encoding.fit_vocabulary(rows).table
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +100,6 @@ class Training:
     rows: DataFrame
     vocab: Vocabulary
     scaler: Scaler
-    counts: dict[float, int]
-    quotas: dict[float, int]
 
     @property
     def train(self) -> DataFrame:
@@ -113,15 +112,21 @@ class Training:
 
 def prepare_training(spark: SparkSession, data_dir: str, seed: int = 1) -> Training:
     """Feature table, stratified split (written per visit_id), vocabulary and scaler."""
-    rows = build_feature_rows(spark, data_dir)
-    counts = sampling.class_counts(rows)
-    quotas = sampling.stratified_test_quotas(counts)
+    return fit_encoders(write_split(build_feature_rows(spark, data_dir), run_folder(spark, data_dir, "split"), seed))
+
+
+def write_split(rows: DataFrame, folder: str, seed: int = 1) -> DataFrame:
+    """Feature rows with their ``split``, written to ``folder``; it depends on visit_id, label and seed only."""
+    quotas = sampling.stratified_test_quotas(sampling.class_counts(rows))
     split = sampling.pick_by_quota(rows, quotas, seed=seed, purpose="split", flag="_test")
     split = split.withColumn("split", F.when(F.col("_test"), "test").otherwise("train")).drop("_test")
-    split = overwrite_table(split, run_folder(spark, data_dir, "split"))
-    vocab = encoding.fit_vocabulary(rows)
-    scaler = models.fit_scaler(split.where(F.col("split") == "train"))
-    return Training(split, vocab, scaler, counts, quotas)
+    return overwrite_table(split, folder)
+
+
+def fit_encoders(rows: DataFrame, categorical: Sequence[str] = features.CATEGORICAL_FEATURES,
+                 numeric: Sequence[str] = features.NUMERIC_FEATURES) -> Training:
+    """Vocabulary over all rows and scaler over the train rows."""
+    return Training(rows, encoding.fit_vocabulary(rows, categorical), models.fit_scaler(rows.where(F.col("split") == "train"), numeric))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,14 +197,18 @@ def _evaluate_linear(t: Training, model: LinearModel, name: str) -> DataFrame:
 def train_models(spark: SparkSession, data_dir: str) -> tuple[Training, FittedLogistic, FittedLogistic]:
     """Fit both logistic models and save vocabulary, scaler and coefficients."""
     t = prepare_training(spark, data_dir)
-    base, balanced = fit_baseline(t), fit_balanced(t)
-    folder = run_folder(spark, data_dir, "models")
-    overwrite_table(t.vocab.to_frame(spark), f"{folder}/vocabulary", read_back=False)
+    return t, *fit_and_save(t, run_folder(spark, data_dir, "models"))
+
+
+def fit_and_save(t: Training, folder: str) -> tuple[FittedLogistic, FittedLogistic]:
+    """Fit the baseline and the undersampled model; save them with their vocabulary and scaler."""
+    spark, base, balanced = t.rows.sparkSession, fit_baseline(t), fit_balanced(t)
+    overwrite_table(t.vocab.table, f"{folder}/vocabulary", read_back=False)
     overwrite_table(t.scaler.to_frame(spark), f"{folder}/scaler", read_back=False)
     overwrite_table(base.scaled.to_frame(spark), f"{folder}/logistic", read_back=False)
     overwrite_table(balanced.scaled.to_frame(spark), f"{folder}/logistic_balanced", read_back=False)
     overwrite_table(balanced.raw.to_frame(spark), f"{folder}/logistic_balanced_raw", read_back=False)
-    return t, base, balanced
+    return base, balanced
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +218,35 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
         _evaluate_linear(t, balanced.raw, "logistic_balanced"))
 
 
+# Categorical and numeric columns of each feature set that is compared.
+_PAST = ["activity_minute", "prior_visits", "prior_success_rate"]
+FEATURE_SETS = {
+    "own_outcome": (features.CATEGORICAL_FEATURES, features.NUMERIC_FEATURES),
+    "leak_free": (features.CATEGORICAL_FEATURES, _PAST),
+    "leak_free_extended": ([*features.CATEGORICAL_FEATURES, "month"], [*_PAST, "rep_prior_success_rate"]),
+}
+
+
+def build_leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feature table whose statistics know each call's past only."""
+    rows = features.build_leak_free_features(_calls(spark, data_dir))
+    return overwrite_table(rows, run_folder(spark, data_dir, "leak_free_features"))
+
+
+def evaluate_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both logistic models on features with and without the calls' own outcomes, on the same split."""
+    own = build_feature_rows(spark, data_dir).select("visit_id", "n_visits", "success_rate")
+    rows = build_leak_free_features(spark, data_dir).join(own, "visit_id")
+    split = write_split(rows, run_folder(spark, data_dir, "split"))
+    results = []
+    for name, (categorical, numeric) in FEATURE_SETS.items():
+        t = fit_encoders(split, categorical, numeric)
+        base, balanced = fit_and_save(t, run_folder(spark, data_dir, f"models_{name}"))
+        results += [_evaluate_linear(t, m.raw, model).select(F.lit(name).alias("features"), "*")
+                    for model, m in (("logistic", base), ("logistic_balanced", balanced))]
+    return reduce(DataFrame.unionByName, results)
+
+
 def _mlp(t: Training):
     matrix = models.model_matrix(t.train, t.vocab, t.scaler).select("features", "label").cache()
     try:
@@ -289,8 +327,19 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         "rows", "correct", "accuracy", "recall_reached", "recall_missed")
 
 
-def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_call_log(spark, table_path(data_dir, "call_log"))
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten bands of the fixed model's probability: calls expected to connect against those that did.
+
+    The contact statistics know each call's past only, so no outcome explains itself.
+    """
+    rows = build_leak_free_features(spark, data_dir).withColumnsRenamed({"prior_visits": "n_visits", "prior_success_rate": "success_rate"})
+    tenth = F.floor(F.round("probability", 9).cast("decimal(10,9)") * 10).cast("int")
+    bands = models.score(rows, fixed_model(spark, data_dir)).groupBy(F.least(tenth, F.lit(9)).alias("band")).agg(
+        F.count("*").alias("n"), F.sum("probability").alias("expected"), F.count_if(F.col("label") == 1.0).alias("hits"))
+    return spark.range(10).select(F.col("id").cast("int").alias("band")).join(F.broadcast(bands), "band", "left").select(
+        "band", F.coalesce("n", F.lit(0)).cast("long").alias("calls"), F.coalesce("expected", F.lit(0.0)).alias("expected_reached"),
+        F.coalesce("hits", F.lit(0)).cast("long").alias("reached"), (F.col("expected") / F.col("n")).alias("mean_probability"),
+        (F.col("hits") / F.col("n")).alias("reach_rate"))
 
 
 # DuckDB statements of the fixed-model queries (bodies over ``dated`` / ``feat``).

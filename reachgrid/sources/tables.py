@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from reachgrid.session import checkpoint_dir
+
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                     read_back: bool = True) -> DataFrame | None:
@@ -20,3 +24,13 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
         return None
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
         df.sparkSession.read.parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new folder and return it as read back.
+
+    Spark then knows its size, so it broadcasts a small table and splits the hot
+    keys of a join with a large one. It does neither for a join with an aggregate
+    on the same key, whose shuffle it reuses.
+    """
+    return overwrite_table(df, f"{checkpoint_dir(df.sparkSession)}/reachgrid_tables/steps/{name}-{uuid.uuid4().hex}")

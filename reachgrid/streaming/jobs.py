@@ -21,6 +21,7 @@ from reachgrid.operators.features import reached_flag
 from reachgrid.operators.models import LinearModel, score
 from reachgrid.session import job_folder
 from reachgrid.sources.call_log import CALL_COLUMNS, export_files, latest_per_key
+from reachgrid.sources.tables import stored
 from reachgrid.sources.updates import UPDATE_SCHEMA
 from reachgrid.streaming.versions import latest_version_changes, read_call_stream, with_rank
 
@@ -189,8 +190,8 @@ def stream_score_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     current = latest_per_key(spark.read.parquet(calls_dir), "visit_id",
                              [F.col("exported_at").desc(), F.col("batch_id").desc()])
     usable = current.where(F.col("visit_date").isNotNull() & F.col("activity_minute").isNotNull())
-    stats = _name_stats(read_batches(spark, deltas_dir, _DELTA_SCHEMA)).select(
-        "contact_name", F.col("calls").alias("n_visits"), "success_rate")
+    stats = stored(_name_stats(read_batches(spark, deltas_dir, _DELTA_SCHEMA)).select(
+        "contact_name", F.col("calls").alias("n_visits"), "success_rate"), "contact_stats")
     return score(usable.join(stats, "contact_name", "left"), model).select(
         "visit_id", "contact_name", "probability")
 
