@@ -10,8 +10,9 @@ Nodes. Below a root, sets already known to be linked form one node, which holds
 OR of its sets' token bitmaps and their range of sizes. A first pass compares every
 set with the smallest of its roots, which puts nearly all copies of a text in one
 node. Then pairs of nodes, and after them pairs of their sets, are dropped when
-their bitmaps and sizes rule out the overlap needed. What remains is compared
-exactly, on whole sets.
+their bitmaps and sizes rule out the overlap needed. Nodes that meet in many trees
+are opened once, with all their sets, where that takes fewer comparisons. What
+remains is compared exactly, on whole sets.
 
 Defined results: a text of fewer words than a shingle is one shingle; a text without
 words, or null, is linked with nothing. Repeated rows are linked through their equal
@@ -35,6 +36,8 @@ from reachgrid.llm.words import NOT_SPACE, mixed, blocks, grams, words_of
 
 #: Bitmaps have so many 64-bit parts.
 PARTS = 8
+#: Stands for all trees in which two nodes meet.
+ALL_TREES = 0
 #: Different smallest sets that copies of one text are compared with at first.
 ORDERS = 8
 
@@ -137,6 +140,13 @@ def _may_link(percent: int) -> Column:
         100 * F.col("u.most") >= percent * F.col("v.least")) & (100 * F.col("v.most") >= percent * F.col("u.least"))
 
 
+def _nodes(leaves: DataFrame) -> DataFrame:
+    """Nodes of each tree: their sets' range of sizes and joint bitmap."""
+    return leaves.groupBy("tree", "node").agg(
+        F.min("least").alias("least"), F.max("most").alias("most"), F.max("hidden").alias("hidden"), F.min("set_id").alias("set_id"),
+        F.count(F.lit(1)).alias("sets"), *[F.bit_or(f"bits{i}").alias(f"bits{i}") for i in range(PARTS)])
+
+
 def _compared(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are linked, by their whole sets."""
     side = lambda s: contents.select(F.col("set_id").alias(s), F.col("tokens").alias(f"{s}_tokens"))
@@ -160,7 +170,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, percent: i
 
     # Roots with the same sets below them are one tree. The centre of a root is its smallest set in one of ORDERS orders, so a set meets several centres.
     below, turned = Window.partitionBy("root"), F.xxhash64(F.pmod("root", F.lit(ORDERS)))
-    shared = (rows.select("set_id", F.explode("roots").alias("root")).withColumn("turned", F.col("set_id").bitwiseXOR(turned))
+    # Repeated rows go first: a tree is named by an XOR over its sets, where a set that came twice would vanish.
+    shared = (rows.select("set_id", F.explode("roots").alias("root")).repartition("root").distinct().withColumn("turned", F.col("set_id").bitwiseXOR(turned))
               .withColumn("first", F.min("turned").over(below)).withColumn("last", F.max("turned").over(below))
               .withColumn("members", F.bit_xor(F.xxhash64("set_id")).over(below)).where("first != last")
               .select(F.col("members").alias("tree"), "set_id", F.col("first").bitwiseXOR(turned).alias("centre")).distinct())
@@ -183,14 +194,20 @@ def near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, percent: i
     several = (leaves.withColumn("low", F.min("node").over(tree)).withColumn("high", F.max("node").over(tree))
                .where("low != high").drop("low", "high"))
     leaves = scratch.table(several.join(contents.drop("tokens"), "set_id").withColumnsRenamed({"size": "least"}).withColumn("most", F.col("least")), "leaves")
-    nodes = leaves.groupBy("tree", "node").agg(
-        F.min("least").alias("least"), F.max("most").alias("most"), F.max("hidden").alias("hidden"), F.min("set_id").alias("set_id"),
-        F.count(F.lit(1)).alias("sets"), *[F.bit_or(f"bits{i}").alias(f"bits{i}") for i in range(PARTS)])
-    meet = (F.col("u.tree") == F.col("v.tree")) & (F.col("u.node") < F.col("v.node"))
+    sets = scratch.table(leaves.withColumn("tree", F.lit(ALL_TREES).cast("long")).distinct(), "sets")
+    nodes, complete = _nodes(leaves), _nodes(sets)
     whole = lambda side: F.struct(*[F.col(f"{side}.{c}").alias(c) for c in nodes.columns])
-    first, second = (F.when(F.col("u.sets") >= F.col("v.sets"), whole(x)).otherwise(whole(y)) for x, y in ("uv", "vu"))
-    opened = nodes.alias("u").join(nodes.alias("v"), meet & _may_link(percent)).select("u.tree", first.alias("u"), second.alias("v"))
-    opened = scratch.table(opened, "opened")
+    meet = (F.col("u.tree") == F.col("v.tree")) & (F.col("u.node") < F.col("v.node"))
+    met = nodes.alias("u").join(nodes.alias("v"), meet & _may_link(percent)).select(whole("u").alias("u"), whole("v").alias("v"))
+    met = scratch.table(met, "met")
+    effort = met.groupBy(F.col("u.node").alias("low"), F.col("v.node").alias("high")).agg(F.sum(F.greatest("u.sets", "v.sets")).alias("effort"))
+    often = effort.join(complete.alias("u"), F.col("low") == F.col("u.node")).join(complete.alias("v"), F.col("high") == F.col("v.node"))
+    often = scratch.table(often.where(F.col("effort") > F.greatest("u.sets", "v.sets")).select(whole("u").alias("u"), whole("v").alias("v")), "often")
+    once = often.select(F.col("u.node").alias("low"), F.col("v.node").alias("high"))
+    seldom = met.join(once, (F.col("u.node") == F.col("low")) & (F.col("v.node") == F.col("high")), "left_anti")
+    first, second = (F.when(F.col("u.sets") >= F.col("v.sets"), F.col(x)).otherwise(F.col(y)) for x, y in ("uv", "vu"))
+    opened = scratch.table(seldom.union(often).select("u.tree", first.alias("u"), second.alias("v")), "opened")
+    leaves = leaves.union(sets)
     # The larger node is opened first, and its sets are held against the other node as a whole.
     below = opened.where("u.sets > 1").select("tree", F.col("u.node").alias("u_node"), "v").join(
         leaves.withColumnRenamed("tree", "leaf_tree").alias("u"),
