@@ -147,6 +147,13 @@ def _nodes(leaves: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sets"), *[F.bit_or(f"bits{i}").alias(f"bits{i}") for i in range(PARTS)])
 
 
+def _possible(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose bitmaps and sizes allow a link; no tokens are moved for the others."""
+    leaf = F.struct(F.col("size").alias("least"), F.col("size").alias("most"), "hidden", *[f"bits{i}" for i in range(PARTS)])
+    side = lambda key, name: contents.select(F.col("set_id").alias(key), leaf.alias(name))
+    return pairs.join(side("a", "u"), "a").join(side("b", "v"), "b").where(_may_link(percent)).select("a", "b")
+
+
 def _compared(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are linked, by their whole sets."""
     side = lambda s: contents.select(F.col("set_id").alias(s), F.col("tokens").alias(f"{s}_tokens"))
@@ -185,7 +192,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, percent: i
     contents = scratch.table(_contents(texts, width), "contents")
 
     stars = shared.where("set_id != centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = scratch.table(_compared(stars, contents, percent), "links")
+    links = scratch.table(_compared(_possible(stars, contents, percent), contents, percent), "links")
     known = components(scratch, links, "known")
 
     leaves = shared.select("tree", "set_id").distinct().join(known, F.col("set_id") == F.col("node"), "left").select(
@@ -194,6 +201,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, percent: i
     several = (leaves.withColumn("low", F.min("node").over(tree)).withColumn("high", F.max("node").over(tree))
                .where("low != high").drop("low", "high"))
     leaves = scratch.table(several.join(contents.drop("tokens"), "set_id").withColumnsRenamed({"size": "least"}).withColumn("most", F.col("least")), "leaves")
+    scratch.drop("shared")
     sets = scratch.table(leaves.withColumn("tree", F.lit(ALL_TREES).cast("long")).distinct(), "sets")
     nodes, complete = _nodes(leaves), _nodes(sets)
     whole = lambda side: F.struct(*[F.col(f"{side}.{c}").alias(c) for c in nodes.columns])
@@ -207,6 +215,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, percent: i
     seldom = met.join(once, (F.col("u.node") == F.col("low")) & (F.col("v.node") == F.col("high")), "left_anti")
     first, second = (F.when(F.col("u.sets") >= F.col("v.sets"), F.col(x)).otherwise(F.col(y)) for x, y in ("uv", "vu"))
     opened = scratch.table(seldom.union(often).select("u.tree", first.alias("u"), second.alias("v")), "opened")
+    scratch.drop("met", "often")
     leaves = leaves.union(sets)
     # The larger node is opened first, and its sets are held against the other node as a whole.
     below = opened.where("u.sets > 1").select("tree", F.col("u.node").alias("u_node"), "v").join(
@@ -221,6 +230,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, percent: i
     links = links.union(_compared(pairs, contents, percent))
 
     joined = components(scratch, links, "joined")
+    scratch.drop("contents", "links", "leaves", "sets", "opened")
     member = members.join(joined, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("root", "set_id").alias("part"))
     smallest = member.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("smallest"))
