@@ -45,7 +45,7 @@ def _sorted_runs(docs: DataFrame, id_col: str, text_col: str, carried: Column |
     frequent = [r[0] for r in rows.select(key.alias("key")).groupBy("key").count().where(F.col("count") >= HOT_ROWS)
                 .orderBy(F.desc("count"), "key").limit(HOT_TEXTS).collect()]
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(HOT_RUNS)) + 1
-    rows = (rows.withColumn("lead", F.substring(normalised(F.substring("text", 1, 256)), 1, 48))
+    rows = (rows.withColumn("lead", F.substring(normalised(F.col("text")), 1, 48))
             .withColumn("key", key)
             .withColumn("spread", F.when(F.col("key").isin(frequent), spread).otherwise(F.lit(0).cast("long"))))
     run = ["lead", "key", *["spread"] * bool(frequent)]

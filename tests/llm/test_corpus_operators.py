@@ -52,6 +52,13 @@ def test_exact_copies(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(g[0] for g in groups.values())
 
 
+def test_exact_copies_with_a_long_run_of_white_space(spark):
+    docs = _docs(spark, ["a b c", "a" + " " * 300 + "b c", "\n" * 400 + "a b c", " a b c"])
+    rows = exact_copies.copy_groups(spark, docs).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in rows} == {0: (0, 2, True), 1: (0, 2, False), 2: (2, 2, True), 3: (2, 2, False)}
+    assert sorted(r.doc_id for r in exact_copies.without_copies(spark, docs).collect()) == [0, 2]
+
+
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
 def test_near_copies_equal_brute_force(spark, width, percent):
     pick, texts = random.Random(5), list(ODD)
