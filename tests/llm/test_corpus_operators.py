@@ -205,6 +205,25 @@ def test_quotations(spark):
     assert {r.message_id: r.text for r in found}[3] == "Where?"
 
 
+@pytest.mark.parametrize("ranges", [1, 40])
+def test_quotations_of_repeated_passages(spark, ranges):
+    # Made-up messages: many conversations in which "Yes." is written and quoted.
+    rows = []
+    for i in range(0, 300, 3):
+        rows += [(i, f"Question {i}?"), (i + 1, f"Yes.\n\n> Question {i}?"), (i + 2, f"Fine {i}.\n\n> Yes.")]
+    rows += [(900, "Hello,\n\nthe plan\n\nRegards\n\nAnn"), (901, "Hello,\n\nnews\n\nRegards\n\nAnn"), (902, "Good.\n\n> Hello,\n>\n> the plan\n>\n> Regards\n>\n> Ann")]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = quotations.conversations(spark, spark.createDataFrame(rows, "message_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = {i: (i - i % 3, i - 1 if i % 3 else None, i % 3) for i in range(300)} | {900: (900, None, 0), 901: (901, None, 0), 902: (900, 900, 1)}
+    assert {r.message_id: (r.conversation_id, r.parent_id, r.depth) for r in found} == want
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, ["x"]).where("false")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
