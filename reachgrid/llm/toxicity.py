@@ -9,7 +9,8 @@ Labels say only whether a text is toxic. Toxic texts are graded by how many diff
 marks of toxicity they hold: 1 up to the median number, 2 above it.
 
 The model is fitted on at most SAMPLE labelled texts of each class, chosen by a hash of
-their identifiers; every text is scored whole. Defined results: a null or empty text
+their identifiers, and weighted so that both classes count as in all labels: severities
+mean the same however many labels there are. Every text is scored whole. Defined results: a null or empty text
 has severity 0; without toxic labels nothing is toxic. Labels without a document, and null
 labels, are left out. Other columns are passed through, whatever their names.
 """
@@ -61,8 +62,11 @@ def text_features(texts: pa.Array) -> list[np.ndarray]:
     return [np.unique(np.concatenate([kind[a:b] for kind in kinds])) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
 
 
-def fit_severity(found: list[np.ndarray], toxic: np.ndarray, steps: int = 400, penalty: float = 1e-3) -> SeverityModel:
-    """Grade the toxic texts and fit a cumulative-link model with three grades."""
+def fit_severity(found: list[np.ndarray], toxic: np.ndarray, stands_for: tuple[float, float] = (1, 1), steps: int = 400, penalty: float = 1e-3) -> SeverityModel:
+    """Grade the toxic texts and fit a cumulative-link model with three grades.
+
+    A clean and a toxic text stand for so many labelled texts as ``stands_for`` says.
+    """
     if not len(found) or not toxic.any() or toxic.all():
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([30.0, 40.0]))
     row = np.repeat(np.arange(len(found)), [len(own) for own in found])
@@ -79,6 +83,8 @@ def fit_severity(found: list[np.ndarray], toxic: np.ndarray, steps: int = 400, p
 
     marks = np.bincount(row, weights=(odds[chosen] > 3)[column], minlength=len(found))
     grade = np.where(toxic, 1 + (marks > np.median(marks[toxic])), 0)
+    share = np.where(toxic, stands_for[1], stands_for[0])
+    share = share / share.sum()
     weights, theta = np.zeros(len(chosen)), np.array([0.0, 0.0])  # first threshold, log of the gap to the second
     state = [np.zeros(len(chosen) + 2), np.zeros(len(chosen) + 2)]
     for step in range(1, steps + 1):
@@ -86,10 +92,10 @@ def fit_severity(found: list[np.ndarray], toxic: np.ndarray, steps: int = 400, p
         edges = np.array([-60.0, theta[0], theta[0] + np.exp(theta[1]), 60.0])
         upper, lower = (1 / (1 + np.exp(-np.clip(edges[grade + k] - score, -60, 60))) for k in (1, 0))
         chance = np.maximum(upper - lower, 1e-12)
-        by_score = (upper + lower - 1) / len(found)
+        by_score = (upper + lower - 1) * share
         by_edge = np.zeros(4)
-        np.add.at(by_edge, grade + 1, upper * (1 - upper) / chance / len(found))
-        np.add.at(by_edge, grade, -lower * (1 - lower) / chance / len(found))
+        np.add.at(by_edge, grade + 1, upper * (1 - upper) / chance * share)
+        np.add.at(by_edge, grade, -lower * (1 - lower) / chance * share)
         slope = np.concatenate([np.bincount(column, weights=by_score[row], minlength=len(chosen)) - penalty * weights,
                                 [by_edge[1] + by_edge[2], by_edge[2] * np.exp(theta[1])]])
         state[0] = 0.9 * state[0] + 0.1 * slope
@@ -102,6 +108,8 @@ def fit_severity(found: list[np.ndarray], toxic: np.ndarray, steps: int = 400, p
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> SeverityModel:
     """Fit the model on documents that ``labels`` (identifier, toxic 0 or 1) cover."""
     labels = labels.select(F.col(id_col).alias("label_id"), F.col(label_col).cast("int").alias("toxic")).where("label_id is not null").dropDuplicates(["label_id"])
+    sizes = {r["toxic"]: r["count"] for r in labels.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+    stands_for = tuple(max(1.0, sizes.get(value, 0) / SAMPLE) for value in (0, 1))
     order = F.xxhash64("label_id")
     chosen = [labels.where(F.col("toxic") == value).orderBy(order, "label_id").limit(SAMPLE) for value in (0, 1)]
     sample = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(
@@ -114,7 +122,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     rows = sample.mapInArrow(featured, "toxic int, found binary").toArrow()
     rows = rows.sort_by([("toxic", "ascending"), ("found", "ascending")])
-    return fit_severity([np.frombuffer(f.as_buffer(), np.uint64) for f in rows["found"]], rows["toxic"].to_numpy() == 1)
+    return fit_severity([np.frombuffer(f.as_buffer(), np.uint64) for f in rows["found"]], rows["toxic"].to_numpy() == 1, stands_for)
 
 
 def with_severity(spark: SparkSession, docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:

@@ -184,6 +184,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(r.severity < toxicity.TOXIC for r in scored if r.doc_id >= 400)
 
 
+def test_severity_does_not_depend_on_the_sample(spark, monkeypatch):
+    # Made-up texts: a tenth is toxic; 70% of these and 6% of the others hold "vile".
+    vile = lambda i: i // 10 % 10 < 7 if i % 10 == 0 else i % 20 == 1
+    docs = _docs(spark, [" ".join(_words(3, i, 20) + ["vile"] * vile(i)) for i in range(3_000)])
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(3_000)], "doc_id long, toxic int")
+    probes, found = _docs(spark, ["vile", "other"]), []
+    for most in (3_000, 300):  # all labels, and as many of each class
+        monkeypatch.setattr(toxicity, "SAMPLE", most)
+        rows = toxicity.with_severity(spark, probes, toxicity.train(docs, labels)).select("row.doc_id", "severity").collect()
+        found.append([r.severity for r in sorted(rows)])
+    assert np.abs(np.subtract(*found)).max() < 0.15, found
+
+
 def test_host_reputation(spark):
     rules = (("good.example", "/", "allow"), ("bad.example", "/x", "block"))
     urls = ["http://A.bad.example/x/1?q"] * 30 + ["http://b.good.example/#t"] * 30 + ["http://a.bad.example/y", "http://c.bad.example", "//no", None, "http://b.good.example"]
