@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachgrid.llm import decontamination, exact_copies, host_reputation, license_scan, packing, similar_texts, token_files, toxicity, warc
+from reachgrid.llm import (
+    collocations, decontamination, exact_copies, host_reputation, license_scan, line_frequency, packing, similar_texts, token_files, toxicity, warc)
 from reachgrid.llm.scratch import Scratch
 
 
@@ -76,3 +77,14 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs, _table(spark, data_dir, "labels"))
     scored = toxicity.with_severity(spark, docs, model)
     return scored.select("row.doc_id", F.round("severity", 6).alias("severity"), (F.col("severity") >= toxicity.TOXIC).alias("toxic"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept once its source's boilerplate lines are gone."""
+    judged = line_frequency.judge_documents(spark, _table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return judged.select("row.doc_id", "measures.*", "base_failed", "kept", "removed_words")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(spark, _table(spark, data_dir, "documents"))
