@@ -15,6 +15,7 @@ from reachgrid.operators import assignment, candidates
 from reachgrid.operators.models import LinearModel
 from reachgrid.plans.training import fixed_model
 from reachgrid.session import run_folder
+from reachgrid.sources.catalog import catalog_of
 from reachgrid.sources.call_log import load_current_calls
 from reachgrid.sources.tables import overwrite_table
 
@@ -77,14 +78,13 @@ def book_schedule(spark: SparkSession, data_dir: str, model: LinearModel) -> Dat
 def schedule_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book the fixed-model weekly schedule and write it as a table."""
     schedule = book_schedule(spark, data_dir, fixed_model(spark, data_dir))
-    return overwrite_table(schedule, run_folder(spark, data_dir, "schedule"))
+    return catalog_of(spark, data_dir).replace({"schedule": schedule})["schedule"]
 
 
 def schedule_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fixed-model schedule partitioned by weekday and read it back."""
     schedule = schedule_calls(spark, data_dir)
-    back = overwrite_table(schedule, run_folder(spark, data_dir, "schedule_by_day"), partition_by=["week_day"])
-    return back.select(*[F.col(c).cast(schedule.schema[c].dataType) for c in schedule.columns])
+    return catalog_of(spark, data_dir).replace({"schedule_by_day": schedule}, partition_by=["week_day"])["schedule_by_day"]
 
 
 def _small_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -34,3 +36,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     on the same key, whose shuffle it reuses.
     """
     return overwrite_table(df, f"{checkpoint_dir(df.sparkSession)}/reachgrid_tables/steps/{name}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """An intermediate table that is read several times and deleted at the end of the block."""
+    spark, path = df.sparkSession, f"{checkpoint_dir(df.sparkSession)}/reachgrid_tables/steps/{name}-{uuid.uuid4().hex}"
+    try:
+        yield overwrite_table(df, path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -39,10 +39,21 @@ def winning_versions(all_versions: DataFrame) -> DataFrame:
     return latest_per_key(all_versions, "visit_id", [F.col("exported_at").desc(), F.col("_source_rank")])
 
 
+def upserted(table: DataFrame | None, log: DataFrame, updates: DataFrame) -> DataFrame:
+    """The call table (``op`` marks deleted calls) after the log's and the updates' versions are merged into it.
+
+    Deleted calls stay as rows, so an older version that arrives later doesn't bring them back.
+    """
+    news = versions(log, updates)
+    if table is not None:
+        rank = F.when(F.col("version_source") == "update", 0).otherwise(1)
+        news = news.unionByName(table.withColumn("_source_rank", rank))
+    return winning_versions(news).select(*MERGED_COLUMNS, "op")
+
+
 def merge_updates(log: DataFrame, updates: DataFrame) -> DataFrame:
     """The call table after applying the updates: winners that are not deletes."""
-    won = winning_versions(versions(log, updates))
-    return won.where(F.col("op") != "delete").select(*MERGED_COLUMNS)
+    return upserted(None, log, updates).where(F.col("op") != "delete").select(*MERGED_COLUMNS)
 
 
 MERGE_CALL_UPDATES_SQL = """WITH v AS (

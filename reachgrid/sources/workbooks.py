@@ -52,12 +52,12 @@ def _two(x: F.Column) -> F.Column:
     return F.lpad(x.cast("string"), 2, "0")
 
 
-def ingest_cells(cells: DataFrame) -> DataFrame:
-    """One typed call row per data row of each workbook's data sheet."""
+def ingest_cells(cells: DataFrame, file_keys: tuple[str, ...] = ("file_name",)) -> DataFrame:
+    """One typed call row per data row of each workbook's data sheet; ``file_keys`` tell workbooks apart."""
     data = cells.where((F.col("sheet_name") == DATA_SHEET) & (F.col("row_num") >= FIRST_DATA_ROW)
                        & F.col("col_ref").isin(*COLUMN_FIELDS))
     cell = F.struct("cell_type", "text_value", "num_value")
-    wide = data.groupBy("file_name", "row_num").agg(
+    wide = data.groupBy(*file_keys, "row_num").agg(
         *[F.max(F.when(F.col("col_ref") == c, cell)).alias(f"c_{c}") for c in COLUMN_FIELDS])
     serial_date = F.date_format(F.date_add(F.to_date(F.lit(SERIAL_EPOCH)), F.floor(_number("F")).cast("int")),
                                 "yyyy-MM-dd")
@@ -68,7 +68,7 @@ def ingest_cells(cells: DataFrame) -> DataFrame:
     contact_id = F.coalesce(_number("H").cast("long"),
                             F.when(id_text.rlike(r"^[0-9]+$"), id_text.cast("decimal(38,0)").cast("long")))
     return wide.select(
-        "file_name", "row_num",
+        *file_keys, "row_num",
         _text("B").alias("rep"), _text("C").alias("contact_name"), _text("D").alias("specialty"),
         _text("E").alias("product"),
         F.coalesce(F.when(_cell("F")["cell_type"] == "n", serial_date), _text("F")).alias("visit_date_raw"),

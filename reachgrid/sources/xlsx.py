@@ -1,25 +1,31 @@
-"""Workbook files to cells: decode every .xlsx file of a folder into one row per non-empty cell.
-
-Files are read with Spark's ``binaryFile`` source and decoded inside the tasks
-(``mapInPandas``), one file at a time, so a folder of workbooks is processed
-in parallel and its cells feed ``ingest_cells`` like any other cell table.
-Only plain cell values are decoded: shared and inline strings, numbers,
-booleans, errors and each number's display format.
+"""Workbook files to cells: decode .xlsx files into one row per non-empty cell.
+
+Files come from a table with their content or from a folder (Spark's ``binaryFile``
+source) and are decoded inside the tasks (``mapInPandas``), one file at a time,
+so they are processed in parallel and their cells feed ``ingest_cells`` like any
+other cell table. Only plain cell values are decoded: shared and inline strings,
+numbers, stored results of formulas, errors and each number's display format.
+A file that can't be read gives one row that says why, and the job goes on.
 """
 
 from __future__ import annotations
 
 import io
-import os
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reachgrid.sources.workbooks import DATA_SHEET, SHEET_CELLS_SCHEMA
 
-from reachgrid.sources.workbooks import SHEET_CELLS_SCHEMA
+#: Cells of workbook files; ``problem`` says why a file gave none.
+FILE_CELLS_SCHEMA = T.StructType([T.StructField("workbook_id", T.LongType()), *SHEET_CELLS_SCHEMA.fields, T.StructField("problem", T.StringType())])
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -32,7 +38,8 @@ _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """Text of a string item: plain, or in formatted runs; reading aids beside it don't count."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in node.iterfind(path, _NS))
 
 
 def _styles(z: zipfile.ZipFile) -> list[str | None]:
@@ -47,8 +54,8 @@ def _styles(z: zipfile.ZipFile) -> list[str | None]:
     return out
 
 
-def decode_workbook(name: str, content: bytes) -> list[tuple]:
-    """Cells of every sheet of one workbook as sheet-cell tuples."""
+def decode_workbook(name: str, content: bytes, only: str | None = None) -> list[tuple]:
+    """Cells of every sheet of one workbook, or of the sheet ``only``, as sheet-cell tuples."""
     z = zipfile.ZipFile(io.BytesIO(content))
     shared = []
     if "xl/sharedStrings.xml" in z.namelist():
@@ -57,7 +64,10 @@ def decode_workbook(name: str, content: bytes) -> list[tuple]:
     rels = {r.get("Id"): r.get("Target")
             for r in ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels")).iterfind("p:Relationship", _NS)}
     rows = []
-    for sheet in ElementTree.fromstring(z.read("xl/workbook.xml")).iterfind("m:sheets/m:sheet", _NS):
+    sheets = [s for s in ElementTree.fromstring(z.read("xl/workbook.xml")).iterfind("m:sheets/m:sheet", _NS) if only in (None, s.get("name"))]
+    if only and not sheets:
+        raise LookupError(f"no sheet {only}")
+    for sheet in sheets:
         target = rels[sheet.get(_REL_ID)].lstrip("/")
         path = target if target.startswith("xl/") else f"xl/{target}"
         root = ElementTree.fromstring(z.read(path))
@@ -76,21 +86,39 @@ def decode_workbook(name: str, content: bytes) -> list[tuple]:
                 rows.append((name, sheet.get("name"), row_num, col, "s", text, None, None))
             elif kind == "e":
                 rows.append((name, sheet.get("name"), row_num, col, "e", value, None, None))
+            elif kind != "n":  # booleans and the like: a cell without a value that calls have
+                rows.append((name, sheet.get("name"), row_num, col, kind, None, None, None))
             elif value is not None:
                 rows.append((name, sheet.get("name"), row_num, col, "n", None, float(value), style))
     return rows
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [f.name for f in SHEET_CELLS_SCHEMA.fields]
+def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    cell_columns = SHEET_CELLS_SCHEMA.fieldNames()
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            cells = decode_workbook(os.path.basename(path), bytes(content))
-            yield pd.DataFrame(cells, columns=columns)
+        for workbook_id, name, content in zip(batch["workbook_id"], batch["file_name"], batch["content"]):
+            cells, problem = [], None
+            try:
+                cells = decode_workbook(name, bytes(content), DATA_SHEET)
+            except (zipfile.BadZipFile, zlib.error, EOFError, ElementTree.ParseError, KeyError, IndexError, ValueError, TypeError, RuntimeError) as error:
+                problem = f"not a readable workbook: {error}"
+            except LookupError as error:
+                problem = str(error)
+            rows = pd.DataFrame(cells or [(name, *[None] * (len(cell_columns) - 1))], columns=cell_columns)
+            rows.insert(0, "workbook_id", workbook_id)
+            yield rows.assign(problem=problem or (None if cells else "no cells")).astype({"row_num": "Int32"})
+
+
+def workbook_file_cells(files: DataFrame) -> DataFrame:
+    """Cells of the data sheet of every workbook in ``files`` (workbook_id, file_name, content).
+
+    A workbook without readable cells gives one row with its ``problem``.
+    """
+    return files.select("workbook_id", "file_name", "content").mapInPandas(_decode_files, FILE_CELLS_SCHEMA)
 
 
 def read_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells of every .xlsx workbook in ``folder`` (one task decodes one file at a time)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-             .select("path", "content"))
-    return files.mapInPandas(_decode_batches, SHEET_CELLS_SCHEMA)
+    """Cells of the data sheets of all .xlsx workbooks in ``folder``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    files = files.select(F.lit(None).cast("long").alias("workbook_id"), F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
+    return workbook_file_cells(files).where("problem is null").select(*SHEET_CELLS_SCHEMA.fieldNames())

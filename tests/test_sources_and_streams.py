@@ -11,6 +11,7 @@ from helpers import HAND_LOG, call_rows, duckdb_rows, rows
 from reachgrid.operators import quality
 from reachgrid.plans import cleaning, reports, scheduling
 from reachgrid.sources.call_log import CALL_COLUMNS, calls_sql
+from reachgrid.sources.catalog import Catalog
 from reachgrid.sources.updates import UPDATE_SCHEMA, merge_updates
 from reachgrid.sources.workbooks import SHEET_CELLS_SCHEMA, ingest_cells
 from reachgrid.streaming import jobs as streaming
@@ -80,14 +81,15 @@ def test_clean_and_quarantine_hold_each_call_once(spark, scratch):
                                 (8, "A", 9, "N9", "S1", "P1", "TBD", "08:00:00", "pending", 1.0, 0.0),
                                 (9, "A", 9, "N9", "S1", "P1", "TBD", "08:00", "missed", 1.0, 0.0)]
     log = call_rows(spark, records)
-    clean = cleaning.clean_calls(spark, log, scratch)
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    catalog = Catalog(spark, scratch)
+    clean = cleaning.clean_calls(log, catalog)
+    quarantine = catalog.read("quarantined_calls")
     reasons = {r["visit_id"]: r["reason"] for r in quarantine.collect()}
     assert reasons == {7: "no_contact_id", 8: "bad_outcome", 9: "bad_date"}
     assert sorted(r["visit_id"] for r in clean.collect()) == [1, 2, 3, 4, 5, 6]
     assert clean.columns == quality.CLEAN_COLUMNS
-    again = cleaning.clean_calls(spark, log, scratch)
-    assert again.count() == 6
+    cleaning.clean_calls(log.limit(1), catalog)
+    assert catalog.read("clean_calls").count() == 1 and clean.count() == 6
 
 
 def _split_log(src_dir: str, out_dir: str, parts: int) -> None:
