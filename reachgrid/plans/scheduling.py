@@ -17,7 +17,7 @@ from reachgrid.plans.training import fixed_model
 from reachgrid.session import run_folder
 from reachgrid.sources.catalog import catalog_of
 from reachgrid.sources.call_log import load_current_calls
-from reachgrid.sources.tables import overwrite_table
+from reachgrid.sources.tables import overwrite_table, stored
 
 
 def _bases(spark: SparkSession, data_dir: str, model: LinearModel) -> DataFrame:
@@ -87,6 +87,18 @@ def schedule_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_of(spark, data_dir).replace({"schedule_by_day": schedule}, partition_by=["week_day"])["schedule_by_day"]
 
 
+def update_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the fixed-model schedule up to date with the CRM sync's corrections and write the new one."""
+    from reachgrid.plans.cleaning import merge_call_updates
+
+    model = fixed_model(spark, data_dir)
+    bases = candidates.call_bases(merge_call_updates(spark, data_dir), model).where("contact_name is not null and rep is not null")
+    pairs = stored(candidates.best_visit_per_contact_rep(bases), "pairs")
+    changes = stored(assignment.update_schedule(schedule_calls(spark, data_dir), pairs, _gains(spark, model)), "schedule_changes")
+    catalog_of(spark, data_dir).replace({"updated_schedule": changes.where("status != 'dropped'")})
+    return changes
+
+
 def _small_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fixed_model(spark, data_dir)
     return candidates.score_candidates(_bases(spark, data_dir, model), _gains(spark, model, small=True))

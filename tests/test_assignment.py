@@ -86,6 +86,34 @@ def test_random_cases_match_sequential(spark, seed):
     assert got == want
 
 
+def updated_plainly(old, pairs, gains):
+    """Keep bookings whose contact and rep still have a call, then scan the rest best first."""
+    known = {(c, r) for c, r, _, _ in pairs}
+    kept = {(c, r, s) for c, r, s in old if (c, r) in known}
+    contacts, slots = {c for c, _, _ in kept}, {(r, s) for _, r, s in kept}
+    free = [x for x in candidates_of(pairs, gains) if x[0] not in contacts and (x[1], x[3]) not in slots]
+    now, before = kept | sequential(free), {c for c, _, _ in old}
+    status = lambda b: "kept" if b in kept else "moved" if b[0] in before else "new"
+    return {(*b, status(b)) for b in now} | {(*b, "dropped") for b in old if b[0] not in {c for c, _, _ in now}}
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_updated_schedule_matches_a_sequential_version(spark, seed):
+    rnd = random.Random(seed)
+    gains = [rnd.choice([0, 1, 2, 5]) for _ in range(rnd.randint(2, 6))]
+    pick = lambda share, first: [(c, r, first + 10 * c + i, rnd.choice([0, 3, 3, 7, 10])) for c in range(1, 15) for i, r in enumerate("ABC") if rnd.random() < share]
+    before, after = pick(0.5, 0), pick(0.4, 1000)
+    if seed == 0:
+        after = before
+    old = sequential(candidates_of(before, gains))
+    schedule = spark.createDataFrame([(c, r, 0, "Monday", s, 480.0 + s) for c, r, s in old],
+                                     "contact_id long, rep string, day_idx int, week_day string, slot_idx int, slot_minute double")
+    pairs = spark.createDataFrame([(c, r, v, float(b), b) for c, r, v, b in after], PAIR_SCHEMA)
+    rows = assignment.update_schedule(schedule, pairs, gains_frame(spark, gains)).collect()
+    assert {(r.contact_id, r.rep, r.slot_idx, r.status) for r in rows} == updated_plainly(old, after, gains)
+    assert len(rows) == len({r.contact_id for r in rows}) and (seed or {r.status for r in rows} == {"kept"})
+
+
 def test_hot_rep_split_equals_window(spark):
     # One rep holds most pairs, spread over many range partitions.
     rnd = random.Random(7)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
+import zipfile
 
 import pyarrow.parquet as pq
 from helpers import HAND_LOG, call_rows, duckdb_rows, rows
@@ -11,7 +13,7 @@ from helpers import HAND_LOG, call_rows, duckdb_rows, rows
 from reachgrid.operators import quality
 from reachgrid.plans import cleaning, reports, scheduling
 from reachgrid.sources.call_log import CALL_COLUMNS, calls_sql
-from reachgrid.sources.catalog import Catalog
+from reachgrid.sources.catalog import Catalog, catalog_of
 from reachgrid.sources.updates import UPDATE_SCHEMA, merge_updates
 from reachgrid.sources.workbooks import SHEET_CELLS_SCHEMA, ingest_cells
 from reachgrid.streaming import jobs as streaming
@@ -129,7 +131,6 @@ def test_call_columns_are_declared():
 def _workbook(path: str, data_rows: list[list]) -> None:
     """Write a made-up minimal workbook: a decoy sheet, then 'Input Data' with a title row,
     headers in row 2 and data from row 3 in columns B to L."""
-    import zipfile
     from xml.sax.saxutils import escape
 
     strings: list[str] = []
@@ -137,6 +138,8 @@ def _workbook(path: str, data_rows: list[list]) -> None:
     def cell(ref, value, style=0):
         if value is None:
             return ""
+        if isinstance(value, bool):
+            return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
         if isinstance(value, str):
             strings.append(value)
             return f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>'
@@ -189,6 +192,25 @@ def test_workbook_files_round_trip(spark, scratch):
     assert got[("a.xlsx", 4)]["call_type"] is None and got[("b.xlsx", 3)]["talk_sec"] == 49.99
 
 
+def test_damaged_workbooks_are_listed(spark, scratch):
+    # Made-up workbooks: one good, one cut short, one without the data sheet, one that is no archive.
+    call = ["A", "N1", "S1", "P1", 44984.0, 0.3333333333, 1, True, 1.0, 30.0, "phone"]
+    _workbook(os.path.join(scratch, "good"), [call, [None] * 11, ["B"] + [None] * 10])
+    good = pathlib.Path(scratch, "good").read_bytes()
+    with zipfile.ZipFile(os.path.join(scratch, "good")) as z, zipfile.ZipFile(os.path.join(scratch, "other"), "w") as other:
+        for name in z.namelist():
+            other.writestr(name, z.read(name).replace(b"Input Data", b"input data (old)"))
+    contents = [good, good[: len(good) // 2], pathlib.Path(scratch, "other").read_bytes(), b"", good]
+    files = spark.createDataFrame([(i, f"f{min(i, 3)}.xlsx", c) for i, c in enumerate(contents)], "workbook_id long, file_name string, content binary")
+    files.write.parquet(os.path.join(scratch, "workbook_files.parquet"))
+    for _ in range(2):
+        got = cleaning.ingest_workbook_files(spark, scratch).orderBy("workbook_id", "row_num").collect()
+        assert [(r.workbook_id, r.row_num, r.rep, r.outcome) for r in got] == [(0, 3, "A", None), (0, 5, "B", None), (4, 3, "A", None), (4, 5, "B", None)]
+        problems = {r.workbook_id: r.problem for r in catalog_of(spark, scratch).read("unread_workbooks").collect()}
+        assert set(problems) == {1, 2, 3} and problems[2] == "no sheet Input Data"
+        assert catalog_of(spark, scratch).read("ingested_calls").count() == 4
+
+
 def test_schedule_rounds_settle(spark, small_dir):
     history = scheduling.schedule_rounds(spark, small_dir).orderBy("round").collect()
     assert [r["round"] for r in history] == list(range(1, len(history) + 1))
