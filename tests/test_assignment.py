@@ -86,6 +86,26 @@ def test_random_cases_match_sequential(spark, seed):
     assert got == want
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_any_scores_match_sequential_in_few_rounds(spark, seed, monkeypatch):
+    """One rep has most contacts and fills all its 40 slots; scores follow no model, and many are equal."""
+    rnd, rounds = random.Random(seed), []
+    settle = assignment._holders
+    monkeypatch.setattr(assignment, "_holders", lambda *a: rounds.append(1) or settle(*a))
+    cands = [(c, r, d, s, 100 * c + v, rnd.choice([rnd.randint(0, 2000), 40 * s, 7]), 0.0)
+             for c in range(60) for r in ("HOT", "A", "B") if r == "HOT" or rnd.random() < 0.3
+             for d in range(2) for s in range(20) for v in range(rnd.choice([0, 1, 1, 1, 2]))]
+    got = assignment.greedy_match(spark.createDataFrame(cands, CAND_SCHEMA), depth=4).collect()
+    order, contacts, slots, want = sorted(cands, key=lambda c: (-c[5], *c[:5])), set(), set(), set()
+    for c in order:
+        if c[0] not in contacts and c[1:4] not in slots:
+            contacts.add(c[0])
+            slots.add(c[1:4])
+            want.add(c[:5])
+    assert {(r.contact_id, r.rep, r.day_idx, r.slot_idx, r.visit_id) for r in got} == want
+    assert len(rounds) < 15 and sum(w[1] == "HOT" for w in want) > 25
+
+
 def updated_plainly(old, pairs, gains):
     """Keep bookings whose contact and rep still have a call, then scan the rest best first."""
     known = {(c, r) for c, r, _, _ in pairs}
