@@ -4,7 +4,10 @@ The join walks a forest of signature trees and finds every link.
 
 Roots. Token space is cut into slightly more blocks than two linked sets of a size
 class can differ in, so linked sets agree in at least one block, and each set hangs
-below one root for each of its blocks' contents. Unrelated sets share no root.
+below one root for each of its blocks' contents. Linked sets then share all roots but
+those of the blocks in which they differ. So each set leaves its most frequent roots, as
+many as it can while a link still shows in one of the others: what stands in many
+unrelated texts joins nobody.
 
 Nodes. Below a root, sets already known to be linked form one node, which holds the
 OR of its sets' token bitmaps and their range of sizes. A first pass compares every
@@ -36,6 +39,10 @@ from reachgrid.llm.words import NOT_SPACE, mixed, blocks, grams, words_of
 
 #: Bitmaps have so many 64-bit parts.
 PARTS = 8
+#: Marks of size classes, as all last bits of a root; the highest one marks roots that no set leaves.
+CLASSES = 15
+#: One more block for so many that linked sets can differ in.
+SPARE = 4
 #: Stands for all trees in which two nodes meet.
 ALL_TREES = 0
 #: Different smallest sets that copies of one text are compared with at first.
@@ -50,25 +57,29 @@ def size_classes(largest: int) -> list[int]:
     return starts
 
 
-def _roots(tokens: np.ndarray, percent: int, starts: np.ndarray) -> np.ndarray:
-    """Roots of one set (sorted tokens) at a least similarity of ``percent``."""
+def _roots(tokens: np.ndarray, percent: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Roots of one set (sorted tokens) at a least similarity of ``percent``, and how many it may leave.
+
+    A root's last bits name its size class, of which a set has a few; the second array has a
+    number for each.
+    """
     n = len(tokens)
     own = int(np.searchsorted(starts, n, side="right")) - 1
-    found = []
-    for c in (own, own + 1):
-        if c > own and n * 100 // percent < starts[c]:
-            break
+    found, spare = [], np.zeros(CLASSES + 1, np.uint64)
+    marked = lambda roots, c: (roots & ~np.uint64(CLASSES)) | np.uint64(c)
+    for c in range(own, int(np.searchsorted(starts, n * 100 // percent, side="right"))):
         differ = (100 - percent) * 2 * int(starts[c + 1] - 1) // (100 + percent)
         if not differ:
             continue
-        n_blocks = differ + 2 + differ // 16
+        n_blocks = differ + 2 + differ // SPARE
         block = ((tokens >> np.uint64(32)) * np.uint64(n_blocks)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-        found.append(mixed(np.add.reduceat(tokens, first) + block[first] + np.uint64(c << 32)))
+        found.append(marked(mixed(np.add.reduceat(tokens, first) + block[first] + np.uint64(c << 32)), c % CLASSES))
+        spare[c % CLASSES] = max(len(first) - differ - 1, 0)
         if len(first) <= differ:  # so few tokens that linked sets might agree in empty blocks only
             least = -(-n * percent // 100)
-            found.append(mixed(tokens[: n - least + 1] + np.uint64(1)))
-    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+            found.append(marked(mixed(tokens[: n - least + 1] + np.uint64(1)), CLASSES))
+    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64), spare
 
 
 def _token_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -92,19 +103,22 @@ def _with_roots(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, seen = np.array(size_classes(1 << 40)), set()
         for batch in (b for whole in batches for b in blocks(whole, "text", 4 << 20)):
-            size, set_id, roots = [], [], []
+            size, set_id, roots, spare = [], [], [], []
             for tokens in _token_sets(batch.column("text"), width):
                 size.append(len(tokens))
                 set_id.append(_set_id(tokens) if len(tokens) else None)
                 # Equal sets need their roots once in each task, so copies don't multiply.
-                roots.append(_roots(tokens, percent, starts) if len(tokens) and set_id[-1] not in seen else tokens[:0])
+                new = len(tokens) > 0 and set_id[-1] not in seen
+                own, left = _roots(tokens, percent, starts) if new else (tokens[:0], tokens[:0])
+                roots.append(own)
+                spare.append(left)
                 seen.add(set_id[-1])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "n_shingles": pa.array(size, pa.int64()),
-                "set_id": pa.array(set_id, pa.int64()), "roots": _lists(roots)})
+                "set_id": pa.array(set_id, pa.int64()), "roots": _lists(roots), "spare": _lists(spare)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, text_key long, n_shingles long, set_id long, roots array<long>")
+    return docs.mapInArrow(run, f"doc_id {kind}, text_key long, n_shingles long, set_id long, roots array<long>, spare array<long>")
 
 
 def _contents(docs: DataFrame, width: int) -> DataFrame:
@@ -176,14 +190,19 @@ def near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, percent: i
     members = scratch.table(rows.select("doc_id", "text_key", "n_shingles", "set_id"), "members")
 
     # Roots with the same sets below them are one tree. The centre of a root is its smallest set in one of ORDERS orders, so a set meets several centres.
-    below, turned = Window.partitionBy("root"), F.xxhash64(F.pmod("root", F.lit(ORDERS)))
+    below, turned = Window.partitionBy("root"), F.xxhash64(F.shiftright("root", 4) % ORDERS)
     # Repeated rows go first: a tree is named by an XOR over its sets, where a set that came twice would vanish.
-    shared = (rows.select("set_id", F.explode("roots").alias("root")).repartition("root").distinct().withColumn("turned", F.col("set_id").bitwiseXOR(turned))
+    frequent = rows.select("set_id", F.explode("roots").alias("root")).repartition("root").distinct().withColumn("sets", F.count(F.lit(1)).over(below))
+    frequent = scratch.table(frequent.where("sets > 1").withColumn("mark", F.col("root").bitwiseAND(CLASSES).cast("int")), "frequent")
+    most = F.row_number().over(Window.partitionBy("set_id", "mark").orderBy(F.desc("sets"), "root"))
+    spare = rows.where(F.size("spare") > 0).groupBy("set_id").agg(F.max("spare").alias("spare"))
+    kept = frequent.withColumn("place", most).join(spare, "set_id").where(F.col("place") > F.get("spare", F.col("mark")))
+    shared = (kept.select("set_id", "root").withColumn("turned", F.col("set_id").bitwiseXOR(turned))
               .withColumn("first", F.min("turned").over(below)).withColumn("last", F.max("turned").over(below))
               .withColumn("members", F.bit_xor(F.xxhash64("set_id")).over(below)).where("first != last")
               .select(F.col("members").alias("tree"), "set_id", F.col("first").bitwiseXOR(turned).alias("centre")).distinct())
     shared = scratch.table(shared, "shared")
-    scratch.drop("rows")
+    scratch.drop("rows", "frequent")
 
     # One text for each set that shares a tree.
     chosen = members.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("doc"))

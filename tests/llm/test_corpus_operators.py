@@ -247,3 +247,30 @@ def test_empty_tables(spark):
                    toxicity.with_severity(spark, docs, toxicity.train(docs, labels)), host_reputation.judge_urls(spark, pages),
                    quotations.conversations(spark, docs, "doc_id")):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("percent", [60, 75, 85])
+def test_near_copies_at_any_similarity_equal_brute_force(spark, percent):
+    rnd, texts = random.Random(percent), [None, "", "a b", "a b"]
+    for n in (5, 12, 40, 150, 400):
+        for family in range(4):  # made-up texts: one original and versions with more and more words changed
+            words = _words(n, 100 * n + family)
+            notice = _words(12, 7)  # stands in all texts, so some of its shingles are everywhere
+            for changed in (0, 0.01, 0.03, 0.06, 0.1, 0.15):
+                version = [f"x{rnd.random()}" if rnd.random() < changed / 2 else w for w in words]
+                texts.append(" ".join(notice + version + _words(int(n * rnd.choice([0, 0, changed])), family)))
+    sets = [frozenset(tuple(w[i: i + 4]) for i in range(max(len(w) - 3, 1))) if (w := (t or "").split()) else frozenset() for t in texts]
+    root = list(range(len(texts)))
+
+    def top(i):
+        return i if root[i] == i else top(root[i])
+
+    links = 0
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
+                links += 1
+                low, high = sorted((top(i), top(j)))
+                root[high] = low
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts.near_copies(spark, _docs(spark, texts), 4, percent).collect()}
+    assert got == {i: (len(s), top(i)) for i, s in enumerate(sets)} and links > 100
