@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,14 +32,21 @@ class Scratch:
         self._made.add(name)
         return f"{self.root}/{name}"
 
-    def table(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and return the written table; the shuffle files behind it go at once."""
-        path, before = self.path(name), self.spark.conf.get(_FREE_SHUFFLES, "false")
+    @contextmanager
+    def freed_shuffles(self) -> Iterator[None]:
+        """Shuffle files of queries that run in this block go when the query has ended."""
+        before = self.spark.conf.get(_FREE_SHUFFLES, "false")
         self.spark.conf.set(_FREE_SHUFFLES, "true")
         try:
-            df.write.parquet(path)
+            yield
         finally:
             self.spark.conf.set(_FREE_SHUFFLES, before)
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and return the written table; the shuffle files behind it go at once."""
+        path = self.path(name)
+        with self.freed_shuffles():
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:

@@ -35,7 +35,9 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
     rows = rows.withColumn("digest", F.sha2(F.encode("payload", "UTF-8"), 256)).withColumn("size", F.octet_length("payload"))
     first = rows.where(F.col("size") >= LEAST_SHARED).groupBy(F.col("digest").alias("shared")).agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")).where("copies > 1 and first_id is not null")
-    rows = rows.join(first, F.col("digest") == F.col("shared"), "left")
+    # Copies are few as a rule. As a table of known size they are sent to the pages, whose payloads then stay where they are.
+    scratch = Scratch(pages.sparkSession)
+    rows = rows.join(scratch.table(first, "shared"), F.col("digest") == F.col("shared"), "left")
     revisit = F.col("shared").isNotNull() & ~F.col("id").eqNullSafe(F.col("first_id"))
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
     urn = lambda number: F.concat(F.lit("<urn:page:"), number.cast("string"), F.lit(">"))
@@ -47,7 +49,9 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
         line("WARC-Refers-To", F.when(revisit, urn(F.col("first_id")))),
         line("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         line("Content-Type", F.lit("application/http;msgtype=response")), line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
-    rows.select(record.alias("record")).write.option("lineSep", BREAK).text(path)
+    with scratch.freed_shuffles():
+        rows.select(record.alias("record")).write.option("lineSep", BREAK).text(path)
+    scratch.drop("shared")
 
 
 def _field(text: str, name: str) -> Column:
