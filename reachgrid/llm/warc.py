@@ -93,8 +93,8 @@ def _parsed(chunks: DataFrame) -> DataFrame:
         "payload_digest": F.when(F.col("whole"), F.sha2(F.encode("payload", "UTF-8"), 256))}).drop("payload")
 
 
-def _records(scratch: Scratch, chunks: DataFrame) -> DataFrame:
-    """The candidates that are records, by pointer jumping from the start of each file."""
+def _records(scratch: Scratch, chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The candidates that are records, by pointer jumping from the start of each file, and all candidates."""
     rows = chunks.withColumn("start", _start()).withColumn("next", F.col("start") + len(BEGIN) + F.col("needed"))
     rows = rows.where("start >= 0").withColumn("follows", F.coalesce(F.lag("next").over(_in_file()) == F.col("start"), F.lit(False)))
     rows = scratch.table(rows.withColumn("after", F.lead("start").over(_in_file())), "candidates")
@@ -112,7 +112,7 @@ def _records(scratch: Scratch, chunks: DataFrame) -> DataFrame:
         reached = scratch.table(reached.union(onward).distinct(), f"reached_{turn}")
         far = jumps.select("file", F.col("run").alias("next"), F.col("next").alias("far"))
         jumps = scratch.table(jumps.join(far, ["file", "next"]).select("file", "run", F.col("far").alias("next")), f"jumps_{turn}")
-    return rows.join(reached, ["file", "run"], "left_semi")
+    return rows.join(reached, ["file", "run"], "left_semi"), rows
 
 
 def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
@@ -122,14 +122,17 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
     responses, taken from the header for revisits, whose ``payload`` is null. Without
     ``with_payload``, payloads are checked where they are read and not kept.
     """
-    records = _records(Scratch(spark), _parsed(_chunks(spark, path)))
+    scratch = Scratch(spark)
+    records, candidates = _records(scratch, _parsed(_chunks(spark, path)))
     # Payloads to put together: all that are asked for, or those that hold the mark of a beginning.
     wanted = records if with_payload else records.where("not whole")
     owners = wanted.select("file", "start", F.col("start").alias("owner"), F.col("next").alias("owner_next"), "head", "http")
-    parts = _chunks(spark, path).join(wanted.select("file").distinct(), "file", "left_semi").withColumn("start", _start())
-    parts = parts.join(owners, ["file", "start"], "left")
+    # Which chunks belong to them is found without their text, so that no other text is moved.
+    places = ["file", "split", "place"]
+    parts = candidates.select(*places, "start").join(wanted.select("file").distinct(), "file", "left_semi").join(owners, ["file", "start"], "left")
     last = lambda name: F.last(name, ignorenulls=True).over(_in_file())
     parts = parts.withColumns({"owner": last("owner"), "owner_next": last("owner_next")}).where("start < owner_next")
+    parts = _chunks(spark, path).join(scratch.table(parts, "parts"), places)
     together = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "body"))), lambda p: p["body"]), BEGIN)
     built = parts.groupBy("file", "owner").agg(together.alias("body"), F.max("head").alias("head"), F.max("http").alias("http"))
     built = _with_payload(built).select("file", F.col("owner").alias("start"), "payload")
