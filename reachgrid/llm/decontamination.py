@@ -7,7 +7,8 @@ and pairs of words that no item has, end every match, so only stretches without
 are walked; this is found for whole blocks of texts at once.
 
 Items are read in groups of bounded size, one automaton each, and documents pass
-through all of them, so a benchmark of any size fits the executors.
+through all of them. What one group finds is written before the next one starts, so
+tasks hold one automaton at a time and a benchmark of any size fits the executors.
 
 Defined results: a null or empty text has no words and no hits; items without words
 occur nowhere; an item of fewer words than a window is one window. Repeated items count
@@ -23,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachgrid.llm.scratch import Scratch
 from reachgrid.llm.words import ALPHANUMERIC, blocks, words_of
 
-#: Bytes of item texts in one automaton.
-GROUP_BYTES = 8 << 20
+#: Bytes of item texts in one automaton, which takes some 170 times as much memory.
+GROUP_BYTES = 1 << 20
 
 
 class SuffixAutomaton:
@@ -152,6 +154,7 @@ def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _groups(items: DataFrame) -> Iterator[tuple[list[str], list[str | None]]]:
     """Item ids and texts in groups of about GROUP_BYTES."""
+    items = items.distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = total // GROUP_BYTES + 1
     for group in range(n):
@@ -168,12 +171,15 @@ def find_passages(spark: SparkSession, docs: DataFrame, items: DataFrame, window
     is the text without its spans, or null where there are none.
     """
     items = items.select(F.col(item_id).cast("string").alias("item_id"), F.col(item_text).alias("text"))
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text_col].alias("text"),
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"),
                        F.lit(0).cast("long").alias("n_words"), F.array().cast("array<struct<first:long,after:long>>").alias("spans"),
                        F.array().cast("array<string>").alias("items"), F.lit(None).cast("string").alias("kept_text"))
-    fields = rows.schema.simpleString()[len("struct<"):-1]
+    fields, scratch = rows.schema, Scratch(spark)
     span = pa.list_(pa.struct([("first", pa.int64()), ("after", pa.int64())]))
-    for item_ids, texts in _groups(items):
+    for group, (item_ids, texts) in enumerate(_groups(items)):
+        if group:
+            rows = scratch.table(rows, f"group_{group}")
+            scratch.drop(f"group_{group - 1}")
         shared = spark.sparkContext.broadcast(BenchmarkIndex(item_ids, texts, window))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -4,8 +4,9 @@ All rolling pairs of words of all documents are hashed and joined to the places
 the same pairs in licence templates. A hit at document word p and template word t
 votes for the diagonal p - t, where a copy of the template would begin. Neighbouring
 diagonals of one template are merged, since a word added or left out shifts the rest
-of a copy. A span is reported when its hits cover enough of the template: all of a
-short phrase, and by default three fifths of a longer notice.
+of a copy. Merged spans are verified: each place of the template counts once, and only
+where it follows the places before it. A span is reported when these cover enough of the
+template: all of a short phrase, and by default three fifths of a longer notice.
 
 Templates are a short list that the caller gives, so they are broadcast. Hits of one
 document are grouped by document; documents without hits only send a row of counts.
@@ -97,13 +98,17 @@ def license_spans(spark: SparkSession, docs: DataFrame, templates: Sequence[tupl
     # Votes of each diagonal; the rows of counts have no template.
     diagonals = hits.groupBy("row", "template", (F.col("place") - F.col("at")).alias("diagonal")).agg(
         F.first("doc_id", ignorenulls=True).alias("doc_id"), F.max("n_words").alias("n_words"), F.max("pairs").alias("pairs"),
-        F.count(F.lit(1)).alias("votes"), F.min("place").alias("place"))
+        F.collect_list("at").alias("at"))  # each place of the template at most once
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     # A short phrase has to stand on one diagonal; only longer notices may shift.
     apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(order) > NEAR) | (F.col("pairs") < SHORT), F.lit(True))
-    spans = diagonals.withColumn("apart", apart.cast("int")).withColumn("copy", F.sum("apart").over(order)).groupBy("row", "template", "copy").agg(
-        F.first("doc_id", ignorenulls=True).alias("doc_id"), F.max("n_words").alias("n_words"), F.max("pairs").alias("pairs"),
-        F.sum("votes").alias("votes"), F.min("place").alias("first"))
+    copies = diagonals.withColumn("apart", apart.cast("int")).withColumn("copy", F.sum("apart").over(order))
+    kept = [F.first("doc_id", ignorenulls=True).alias("doc_id"), F.max("n_words").alias("n_words"), F.max("pairs").alias("pairs")]
+    places = copies.withColumn("at", F.explode_outer("at")).groupBy("row", "template", "copy", "at").agg(
+        *kept, F.min(F.col("diagonal") + F.col("at")).alias("place"))
+    before = F.lag("place").over(Window.partitionBy("row", "template", "copy").orderBy("at"))
+    spans = places.withColumn("follows", F.coalesce(F.col("place") > before, F.lit(True))).groupBy("row", "template", "copy").agg(
+        *kept, F.count_if("follows").alias("votes"), F.min("place").alias("first"))
     covered = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
     good = F.col("template").isNotNull() & (covered >= F.when(F.col("pairs") < SHORT, 1.0).otherwise(least))
     labels = F.array(*[F.lit(label) for label, _ in templates])

@@ -29,8 +29,9 @@ from reachgrid.llm.scratch import Scratch
 from reachgrid.llm.token_ids import text_encoder, tokenizer_path
 from reachgrid.llm.words import blocks
 
-#: The pieces of one length are numbered in so many groups, which may be in different tasks.
-GROUPS = 256
+#: The pieces of one length are numbered in so many groups, which may be in different tasks,
+#: and in one more for every GROUP_PIECES of them.
+GROUPS, GROUP_PIECES = 256, 1 << 16
 
 
 def _one_sequence(left: dict[int, int], lengths: list[int], capacity: int) -> list[int]:
@@ -130,32 +131,37 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str | None =
     ``tokenizer`` is a tokenizer file; by default one in TOKENIZER_DIR.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    pieces = _pieces(docs, tokenizer_path(tokenizer), end_id, capacity, with_ids)
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(GROUPS)).cast("int"))
-    pieces = Scratch(spark).table(pieces, "pieces")
-
-    # At most capacity x GROUPS counts, whatever the number of documents.
-    counts = np.zeros((capacity + 1, GROUPS), np.int64)
-    for length, part, n in pieces.groupBy("length", "part").count().collect():
-        counts[length, part] = n
-    before = np.cumsum(counts, axis=1) - counts
-    totals = counts.sum(axis=1)
+    written = Scratch(spark).table(_pieces(docs, tokenizer_path(tokenizer), end_id, capacity, with_ids), "pieces")
+
+    totals = np.zeros(capacity + 1, np.int64)
+    for length, n in written.groupBy("length").count().collect():
+        totals[length] = n
+    groups = GROUPS + totals // GROUP_PIECES
+    # Groups are numbered through all lengths, and so are pieces: those of shorter lengths and earlier groups come first.
+    first_group = np.cumsum(groups) - groups
+    of_length = lambda values: F.get(F.lit(values.tolist()), F.col("length").cast("int"))
+    part = of_length(first_group) + F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), of_length(groups))
+    pieces = written.withColumn("part", part)
+    counts = np.zeros(groups.sum(), np.int64)
+    for group, n in pieces.groupBy("part").count().collect():
+        counts[group] = n
+    before = np.cumsum(counts) - counts
     plan = plan_sequences({n: int(c) for n, c in enumerate(totals) if c}, capacity)
-    shift = np.concatenate([[0], np.cumsum(totals)])
-    shared = spark.sparkContext.broadcast((before, shift, shift[plan[:, 0]] + plan[:, 1], plan))
+    first = (np.cumsum(totals) - totals)[plan[:, 0]] + plan[:, 1]
+    shared = spark.sparkContext.broadcast((before, first, plan))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, shift, first, plan = shared.value
+        before, first, plan = shared.value
         for batch in batches:
-            length, part, number = (batch.column(c).to_numpy() for c in ("length", "part", "number"))
-            rank = shift[length] + before[length, part] + number - 1
+            part, number = (batch.column(c).to_numpy() for c in ("part", "number"))
+            rank = before[part] + number - 1
             at = np.searchsorted(first, rank, side="right") - 1
             columns = {c: batch.column(c) for c in batch.schema.names if c not in ("part", "number")}
             yield pa.RecordBatch.from_pydict(columns | {"sequence_id": pa.array(plan[at, 2] + rank - first[at]), "offset": pa.array(plan[at, 3])})
 
-    order = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")
+    order = Window.partitionBy("part").orderBy("doc_id", "piece", "ids_crc32")
     numbered = pieces.withColumn("number", F.row_number().over(order))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name != "part")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in written.schema)
     return numbered.mapInArrow(place, f"{fields}, sequence_id long, offset long")
 
 

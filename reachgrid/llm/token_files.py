@@ -138,6 +138,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     docs = Scratch(spark).table(files.select(name.alias("file"), "content").mapInArrow(
         read, "file string, doc_id long, start_in_file long, n_tokens long, ids_crc32 long"), "read_back")
     sizes = docs.groupBy("file").agg(F.sum("n_tokens").alias("n"))  # a row per file
-    before = F.sum("n").over(Window.orderBy("file")) - F.col("n")
+    number = F.regexp_extract("file", r"\d+", 0).cast("long")  # as text, part 100000 would precede part 99999
+    before = F.sum("n").over(Window.orderBy(number, "file")) - F.col("n")
     return docs.join(sizes.select("file", before.alias("before")), "file").select(
         "doc_id", (F.col("before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids_crc32")

@@ -12,7 +12,7 @@ The model is fitted on at most SAMPLE labelled texts of each class, chosen by a
 their identifiers, and weighted so that both classes count as in all labels: severities
 mean the same however many labels there are. Every text is scored whole. Defined results: a null or empty text
 has severity 0; without toxic labels nothing is toxic. Labels without a document, and null
-labels, are left out. Other columns are passed through, whatever their names.
+labels, are left out; of several labels of one document the largest counts. Other columns are passed through, whatever their names.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from reachgrid.llm.words import ALPHANUMERIC, blocks, words_of
 
@@ -107,7 +108,8 @@ def fit_severity(found: list[np.ndarray], toxic: np.ndarray, stands_for: tuple[f
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> SeverityModel:
     """Fit the model on documents that ``labels`` (identifier, toxic 0 or 1) cover."""
-    labels = labels.select(F.col(id_col).alias("label_id"), F.col(label_col).cast("int").alias("toxic")).where("label_id is not null").dropDuplicates(["label_id"])
+    labels = labels.select(F.col(id_col).alias("label_id"), F.col(label_col).cast("int").alias("toxic")).where("label_id is not null")
+    labels = labels.groupBy("label_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in labels.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
     stands_for = tuple(max(1.0, sizes.get(value, 0) / SAMPLE) for value in (0, 1))
     order = F.xxhash64("label_id")
@@ -134,5 +136,5 @@ def with_severity(spark: SparkSession, docs: DataFrame, model: SeverityModel, te
             severity = shared.value.severity(text_features(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(severity, pa.float64())], names=["row", "severity"])
 
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text_col].alias("text"))
-    return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, severity double")
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(score, StructType([rows.schema["row"]]).add("severity", DoubleType()))

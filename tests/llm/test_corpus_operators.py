@@ -274,3 +274,69 @@ def test_near_copies_at_any_similarity_equal_brute_force(spark, percent):
                 root[high] = low
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts.near_copies(spark, _docs(spark, texts), 4, percent).collect()}
     assert got == {i: (len(s), top(i)) for i, s in enumerate(sets)} and links > 100
+
+
+def test_any_column_names_pass_through(spark):
+    from pyspark.sql import functions as F
+
+    docs = spark.createDataFrame([(1, "one two three", 5), (2, None, None)], "doc_id long, text string, n int").select(
+        "doc_id", "text", F.col("n").alias("my col"), F.lit(1).alias("a.b, c"), F.array(F.lit("x")).alias("found"), F.lit(2).alias("severity"))
+    model = toxicity.fit_severity([], np.zeros(0, bool))
+    items = spark.createDataFrame([("i", "two three")], "item_id string, text string")
+    for found in (toxicity.with_severity(spark, docs, model), decontamination.find_passages(spark, docs, items)):
+        assert sorted(found.select("row.*").collect()) == sorted(docs.collect())
+        assert found.select("row.*").columns == docs.columns
+
+
+def test_the_larger_of_two_labels_counts(spark):
+    texts = [f"kind words {i}" for i in range(20)] + [f"vile words {i}" for i in range(20)]
+    labels = [(i, int(i >= 20)) for i in range(40)]
+    labels = [(i, 0) for i in range(20, 40)] + labels + [(i, None) for i in range(40)]
+    model = toxicity.train(_docs(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    scored = toxicity.with_severity(spark, _docs(spark, texts), model).collect()
+    assert all((r.severity >= toxicity.TOXIC) == (r.row.doc_id >= 20) for r in scored)
+
+
+def test_benchmark_in_several_groups(spark, monkeypatch):
+    items = [(f"i{i}", " ".join(_words(14, i))) for i in range(12)]
+    items += [items[0]] * 5 + [("same text", items[0][1])]
+    texts = [f"so {items[i][1]} it {items[i + 1][1]} ends" for i in range(11)] + ODD
+    find = lambda: sorted((r.row.doc_id, r.found) for r in decontamination.find_passages(
+        spark, _docs(spark, texts), spark.createDataFrame(items, "item_id string, text string")).collect())
+    whole = find()
+    assert whole[0][1]["items"] == ["i0", "i1", "same text"]
+    monkeypatch.setattr(decontamination, "GROUP_BYTES", 300)
+    assert find() == whole
+
+
+def test_license_spans_are_verified(spark):
+    notice = dict((label, text) for label, text in license_scan.NOTICES if label in ("apache", "gpl"))
+    words = notice["apache"].split()
+    texts = ["the license " * 7, "the license " * 500, " ".join(words[:6] + ["really"] + words[6:]), " ".join(words[12:] + words[:12]),
+             "the license " * 7 + notice["apache"], notice["gpl"]]
+    rows = license_scan.license_spans(spark, _docs(spark, texts), license_scan.NOTICES).collect()
+    labels = {r.doc_id: {s.label for s in r.spans} for r in rows}
+    assert labels == {0: set(), 1: set(), 2: {"apache"}, 3: set(), 4: {"apache"}, 5: {"gpl"}}
+
+
+def test_token_files_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    for number in (99_999, 100_000):
+        token_files.write_token_files(_docs(spark, ["one two"]).selectExpr(f"{number} as doc_id", "text").coalesce(1), str(tmp_path / str(number)))
+        written, = (f for f in (tmp_path / str(number)).glob("part-*") if f.stat().st_size)
+        (tmp_path / "all").mkdir(exist_ok=True)
+        (tmp_path / "all" / written.name.replace("part-00000", f"part-{number}")).write_bytes(written.read_bytes())
+    rows = token_files.read_token_files(spark, str(tmp_path / "all")).orderBy("start").collect()
+    assert [r.doc_id for r in rows] == [99_999, 100_000]
+    assert [r.start for r in rows] == [0, rows[0].n_tokens]
+
+
+def test_packing_splits_frequent_lengths_further(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUPS", 1)
+    monkeypatch.setattr(packing, "GROUP_PIECES", 3)
+    texts = ODD + ["same length"] * 50 + [" ".join(_words(40, 1))] * 3
+    pieces = packing.pack_documents(spark, _docs(spark, texts), capacity=16).collect()
+    assert sum(p.length for p in pieces) == sum(len(_reference_ids(t)) + 1 for t in texts)
+    used = sorted((p.sequence_id, p.offset, p.length) for p in pieces)
+    for (a, at, n), (b, after, _) in zip(used, used[1:]):
+        assert after == (at + n if a == b else 0)
+    assert max(at + n for _, at, n in used) <= 16
