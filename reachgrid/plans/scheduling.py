@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachgrid.operators import assignment, candidates
+from reachgrid.operators import assignment, candidates, rounded_booking
 from reachgrid.operators.models import LinearModel
 from reachgrid.plans.training import fixed_model
 from reachgrid.session import run_folder
@@ -184,11 +184,11 @@ def schedule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                              candidates.slot_grid(spark))
 
 
-def fitted_schedule_model(spark: SparkSession, data_dir: str) -> LinearModel:
+def fitted_schedule_model(spark: SparkSession, data_dir: str, calls: DataFrame | None = None) -> LinearModel:
     """Fit the undersampled logistic model, save it, and return it in raw feature units."""
     from reachgrid.plans.training import fit_balanced, prepare_training
 
-    fitted = fit_balanced(prepare_training(spark, data_dir))
+    fitted = fit_balanced(prepare_training(spark, data_dir, calls=calls))
     folder = run_folder(spark, data_dir, "schedule_model")
     overwrite_table(fitted.scaled.to_frame(spark), f"{folder}/coefficients", read_back=False)
     overwrite_table(fitted.raw.to_frame(spark), f"{folder}/raw_weights", read_back=False)
@@ -204,14 +204,19 @@ def score_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def end_to_end_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole flow: clean, features, fit, score the weekly grid and write the schedule by weekday."""
-    from reachgrid.plans.cleaning import load_visits
+    """The whole flow: clean, features, fit, score the weekly grid and write the schedule by weekday.
 
-    load_visits(spark, data_dir)
-    model = fitted_schedule_model(spark, data_dir)
-    schedule = book_schedule(spark, data_dir, model)
-    back = overwrite_table(schedule, run_folder(spark, data_dir, "weekly_schedule"), partition_by=["week_day"])
-    return back.select(*[F.col(c).cast(schedule.schema[c].dataType) for c in schedule.columns])
+    The log is read once; every step starts from the same written table of current calls.
+    Bookings are ordered by the fitted probability, rounded to nine decimals.
+    """
+    from reachgrid.plans.cleaning import clean_current_calls
+
+    catalog = catalog_of(spark, data_dir)
+    calls = stored(load_current_calls(spark, data_dir), "current_calls")
+    clean_current_calls(calls, catalog)
+    model = fitted_schedule_model(spark, data_dir, calls)
+    schedule = rounded_booking.schedule_by_probability(candidates.call_bases(calls, model), _gains(spark, model))
+    return catalog.replace({"weekly_schedule": schedule}, partition_by=["week_day"])["weekly_schedule"]
 
 
 def slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,9 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_table(_calls(spark, data_dir))
 
 
-def build_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the model's feature table and return it as read back."""
-    rows = features.build_features(_calls(spark, data_dir))
+def build_feature_rows(spark: SparkSession, data_dir: str, calls: DataFrame | None = None) -> DataFrame:
+    """Write the feature table of ``calls``, by default the log's current ones, and return it as read back."""
+    rows = features.build_features(_calls(spark, data_dir) if calls is None else calls)
     return overwrite_table(rows, run_folder(spark, data_dir, "features"))
 
 
@@ -110,9 +110,9 @@ class Training:
         return self.rows.where(F.col("split") == "test")
 
 
-def prepare_training(spark: SparkSession, data_dir: str, seed: int = 1) -> Training:
+def prepare_training(spark: SparkSession, data_dir: str, seed: int = 1, calls: DataFrame | None = None) -> Training:
     """Feature table, stratified split (written per visit_id), vocabulary and scaler."""
-    return fit_encoders(write_split(build_feature_rows(spark, data_dir), run_folder(spark, data_dir, "split"), seed))
+    return fit_encoders(write_split(build_feature_rows(spark, data_dir, calls), run_folder(spark, data_dir, "split"), seed))
 
 
 def write_split(rows: DataFrame, folder: str, seed: int = 1) -> DataFrame:
