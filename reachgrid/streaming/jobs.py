@@ -1,34 +1,36 @@
 """Streaming jobs over the call exports: each takes (spark, data_dir) and returns the result table.
 
-Every job reads the call log (and the CRM updates) as file streams, keeps the
-current version of each call in checkpointed state, and hands each
-micro-batch to a ``foreachBatch`` sink.  Sinks write the batch's changes under
-the batch id with overwrite, so a replayed batch rewrites the same files and
-nothing is applied twice.  Result tables fold those change sets: per-call
-tables keep each call's latest change, count tables sum the signed deltas.
+Every job reads the call log (and the CRM updates) as file streams and hands each
+micro-batch to a ``foreachBatch`` sink. Sinks write the newest version of each of the
+batch's calls under the batch id with overwrite, so a replayed batch rewrites the same
+files and nothing is applied twice. Result tables fold those change sets: they keep each
+call's newest version, and counts are taken over these.
 Nothing is ever dropped for lateness: there is no watermark, because rows
 may arrive months after the call.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachgrid.functions.calendar import parse_visit_date, weekday_index, weekday_table
 from reachgrid.operators import quality
-from reachgrid.operators.features import reached_flag
+from reachgrid.operators.calendar_ops import with_calendar
+from reachgrid.operators.features import name_stats, reached_flag, with_contact_stats
 from reachgrid.operators.models import LinearModel, score
 from reachgrid.session import job_folder
-from reachgrid.sources.call_log import CALL_COLUMNS, export_files, latest_per_key
+from reachgrid.sources.call_log import CALL_COLUMNS, export_files
 from reachgrid.sources.tables import stored
 from reachgrid.sources.updates import UPDATE_SCHEMA
-from reachgrid.streaming.versions import latest_version_changes, read_call_stream, with_rank
+from reachgrid.streaming.versions import latest_versions, read_call_stream, with_rank
 
 
-# Layout of the streaming state and change sets; a change that old checkpoints
+# Layout of the change sets; a change that old checkpoints
 # cannot resume from gets a new number, so it starts from a fresh checkpoint.
-STATE_FORMAT = 3
+STATE_FORMAT = 4
 
 
 def stream_folder(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -48,53 +50,28 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All change sets written so far (empty when none)."""
-    try:
-        return spark.read.parquet(folder)
-    except Exception as exc:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def _call_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    stream = read_call_stream(spark, export_files(data_dir, "call_log"))
-    return latest_version_changes(with_rank(stream, 0))
+def fold_stream(versions: DataFrame, folder: str, columns: Sequence[str], prepare: Callable[[DataFrame], DataFrame] = lambda calls: calls) -> DataFrame:
+    """Run the stream to its end; the current version of every call, with what ``prepare`` makes of ``columns``."""
+    changes = f"{folder}/changes"
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(prepare(latest_versions(batch.select("visit_id", "exported_at", "_rank", *columns))), changes, batch_id)
 
-def _name_deltas(changes: DataFrame) -> DataFrame:
-    """Signed per-name changes of call and success counts within one batch."""
-    new = changes.select(F.col("contact_name"), F.lit(1).alias("d_calls"), reached_flag().alias("d_successes"))
-    old = changes.where("had_old").select(
-        F.col("old_contact_name").alias("contact_name"), F.lit(-1).alias("d_calls"),
-        (-F.when(F.col("old_outcome") == "reached", 1).otherwise(0)).alias("d_successes"))
-    return (new.unionByName(old).groupBy("contact_name")
-            .agg(F.sum("d_calls").alias("d_calls"), F.sum("d_successes").alias("d_successes")))
+    run_to_end(versions, sink, f"{folder}/checkpoint")
+    return latest_versions(versions.sparkSession.read.parquet(changes))
 
 
-def _name_stats(deltas: DataFrame) -> DataFrame:
-    return (deltas.groupBy("contact_name")
-            .agg(F.sum("d_calls").cast("bigint").alias("calls"),
-                 F.sum("d_successes").cast("bigint").alias("successes"))
-            .where(F.col("calls") > 0)
-            .withColumn("success_rate", F.col("successes") / F.col("calls")))
+def _call_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_rank(read_call_stream(spark, export_files(data_dir, "call_log")))
 
 
-_DELTA_SCHEMA = "contact_name string, d_calls bigint, d_successes bigint, batch_id int"
+_OTHERS = [c for c in CALL_COLUMNS if c not in ("visit_id", "exported_at")]
 
 
 def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest stream to the end; the current version of every call with its reason."""
     folder = stream_folder(spark, data_dir, "stream_ingest_calls")
-    changes_dir = f"{folder}/changes"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(quality.with_reason(batch.select(*CALL_COLUMNS)), changes_dir, batch_id)
-
-    run_to_end(_call_changes(spark, data_dir), sink, f"{folder}/checkpoint")
-    return latest_per_key(spark.read.parquet(changes_dir), "visit_id",
-                          [F.col("exported_at").desc(), F.col("batch_id").desc()])
+    return fold_stream(_call_versions(spark, data_dir), folder, _OTHERS, quality.with_reason)
 
 
 def stream_ingest_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,35 +89,17 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_contact_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-contact calls and reach rate kept current while exports stream in."""
     folder = stream_folder(spark, data_dir, "stream_contact_stats")
-    deltas_dir = f"{folder}/deltas"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_name_deltas(batch), deltas_dir, batch_id)
-
-    run_to_end(_call_changes(spark, data_dir), sink, f"{folder}/checkpoint")
-    return _name_stats(read_batches(spark, deltas_dir, _DELTA_SCHEMA)).select(
-        "contact_name", "calls", "successes", "success_rate")
+    current = fold_stream(_call_versions(spark, data_dir), folder, ["contact_name", "outcome"])
+    return name_stats(current).select("contact_name", F.col("n_visits").alias("calls"), "successes", "success_rate")
 
 
 def stream_weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls and successes per weekday maintained from the export stream."""
     folder = stream_folder(spark, data_dir, "stream_weekday_counts")
-    deltas_dir = f"{folder}/deltas"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        new_day = weekday_index(parse_visit_date(F.col("visit_date_raw"))["visit_date"])
-        old_day = weekday_index(parse_visit_date(F.col("old_visit_date_raw"))["visit_date"])
-        new = batch.select(new_day.alias("day_idx"), F.lit(1).alias("d_calls"), reached_flag().alias("d_successes"))
-        old = batch.where("had_old").select(
-            old_day.alias("day_idx"), F.lit(-1).alias("d_calls"),
-            (-F.when(F.col("old_outcome") == "reached", 1).otherwise(0)).alias("d_successes"))
-        deltas = (new.unionByName(old).where(F.col("day_idx").isNotNull()).groupBy("day_idx")
-                  .agg(F.sum("d_calls").alias("d_calls"), F.sum("d_successes").alias("d_successes")))
-        write_batch(deltas, deltas_dir, batch_id)
-
-    run_to_end(_call_changes(spark, data_dir), sink, f"{folder}/checkpoint")
-    sums = (read_batches(spark, deltas_dir, "day_idx int, d_calls bigint, d_successes bigint, batch_id int")
-            .groupBy("day_idx").agg(F.sum("d_calls").alias("calls"), F.sum("d_successes").alias("successes")))
+    day = weekday_index(parse_visit_date(F.col("visit_date_raw"))["visit_date"])
+    current = fold_stream(_call_versions(spark, data_dir), folder, ["visit_date_raw", "outcome"],
+                          lambda calls: calls.withColumn("day_idx", day).drop("visit_date_raw"))
+    sums = current.groupBy("day_idx").agg(F.count("*").alias("calls"), F.sum(reached_flag()).alias("successes"))
     return (weekday_table(spark).join(F.broadcast(sums), "day_idx", "left")
             .select("day_idx", "week_day", F.coalesce("calls", F.lit(0)).cast("bigint").alias("calls"),
                     F.coalesce("successes", F.lit(0)).cast("bigint").alias("successes")))
@@ -149,19 +108,11 @@ def stream_weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply streamed CRM upserts and deletes to the call table by visit_id."""
     folder = stream_folder(spark, data_dir, "stream_merge_updates")
-    changes_dir = f"{folder}/changes"
     log = with_rank(read_call_stream(spark, export_files(data_dir, "call_log")), 1).select(
         *CALL_COLUMNS, F.lit("upsert").alias("op"), F.lit("log").alias("version_source"), "_rank")
-    updates = (spark.readStream.schema(UPDATE_SCHEMA).option("maxFilesPerTrigger", 1)
-               .parquet(export_files(data_dir, "call_updates")))
-    updates = with_rank(updates, 0).select(*CALL_COLUMNS, "op", F.lit("update").alias("version_source"), "_rank")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*CALL_COLUMNS, "op", "version_source", "_rank"), changes_dir, batch_id)
-
-    run_to_end(latest_version_changes(log.unionByName(updates)), sink, f"{folder}/checkpoint")
-    current = latest_per_key(spark.read.parquet(changes_dir), "visit_id",
-                             [F.col("exported_at").desc(), F.col("_rank"), F.col("batch_id").desc()])
+    updates = with_rank(read_call_stream(spark, export_files(data_dir, "call_updates"), UPDATE_SCHEMA), 0).select(
+        *CALL_COLUMNS, "op", F.lit("update").alias("version_source"), "_rank")
+    current = fold_stream(log.unionByName(updates), folder, [*_OTHERS, "op", "version_source"])
     return current.where(F.col("op") != "delete").select(
         "visit_id", "rep", "contact_id", "contact_name", "specialty", "product", "visit_date_raw",
         "activity_time", "outcome", "dial_sec", "talk_sec", "exported_at", "version_source")
@@ -170,30 +121,19 @@ def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed-model probability of every current call, kept current as contacts' counts change.
 
-    The score splits into a per-call part and a per-name part; the sink keeps
-    both (current call versions and per-name count deltas), and the table joins
-    them, so a new call rescores the contact's earlier calls without rewriting them.
+    Change sets hold call versions without scores; the table adds the contacts' counts,
+    so a new call rescores the contact's earlier calls without rewriting them.
     """
     from reachgrid.plans.training import fixed_model
 
     model: LinearModel = fixed_model(spark, data_dir)
     folder = stream_folder(spark, data_dir, "stream_score_calls")
-    calls_dir, deltas_dir = f"{folder}/changes", f"{folder}/deltas"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(quality.with_reason(batch.select(*CALL_COLUMNS)), calls_dir, batch_id)
-        write_batch(_name_deltas(batch), deltas_dir, batch_id)
-        batch.unpersist()
-
-    run_to_end(_call_changes(spark, data_dir), sink, f"{folder}/checkpoint")
-    current = latest_per_key(spark.read.parquet(calls_dir), "visit_id",
-                             [F.col("exported_at").desc(), F.col("batch_id").desc()])
-    usable = current.where(F.col("visit_date").isNotNull() & F.col("activity_minute").isNotNull())
-    stats = stored(_name_stats(read_batches(spark, deltas_dir, _DELTA_SCHEMA)).select(
-        "contact_name", F.col("calls").alias("n_visits"), "success_rate"), "contact_stats")
-    return score(usable.join(stats, "contact_name", "left"), model).select(
-        "visit_id", "contact_name", "probability")
+    columns = ["contact_name", "specialty", "product", "visit_date_raw", "activity_time", "outcome"]
+    current = fold_stream(_call_versions(spark, data_dir), folder, columns,
+                          lambda calls: with_calendar(calls).drop("visit_date_raw", "activity_time"))
+    calls = with_contact_stats(stored(current, "current_calls"))
+    usable = calls.where(F.col("visit_date").isNotNull() & F.col("activity_minute").isNotNull())
+    return score(usable, model).select("visit_id", "contact_name", "probability")
 
 
 # DuckDB statements of the batch answers the streamed tables must equal.

@@ -1,15 +1,11 @@
-"""Streaming state: the current version of every call, kept in Spark's state store.
-
-Call exports stream in as files, in any batches and any order of arrival.  A
-streaming aggregate keyed by visit_id keeps the set of versions seen for each
-call, each tagged with the micro-batch that brought it (the batch timestamp).
-In update mode a micro-batch emits only the calls it touched; comparing the
-newest version with the newest one from earlier batches tells whether the
-current version changed and what it replaced.  Exact repeats and older
-versions change nothing.  Everything runs in the JVM, and the state lives in
-the query's checkpoint, so a stopped query resumes without losing or
-repeating changes.  A call's versions are few (copies and re-exports), so the
-state per key stays small; use the RocksDB state store for large logs.
+"""The current version of every call, kept as change sets of a stream of exports.
+
+Call exports stream in as files, in any batches and any order of arrival. Each
+micro-batch is reduced to the newest version of each of its calls and written as a change set;
+a call's current version is the newest one over all change sets. Exact repeats and
+older versions change nothing, and a version that replaces another needs no correction of
+earlier sets. So a batch costs as much as its own rows, however many calls came
+before it, and a stopped query resumes from its checkpoint without losing or repeating anything.
 """
 
 from __future__ import annotations
@@ -17,40 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachgrid.sources.call_log import CALL_LOG_SCHEMA
-
-# Fields of the replaced version that downstream aggregates retract.
-RETRACTED = ["contact_name", "outcome", "visit_date_raw"]
-
-
-def read_call_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the call log's Parquet files with the declared schema."""
-    return (spark.readStream.schema(CALL_LOG_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
-
-
-def latest_version_changes(versions: DataFrame, key: str = "visit_id") -> DataFrame:
-    """Calls whose current version changed in the micro-batch (update output mode).
-
-    Returns the new current row plus ``had_old`` and ``old_<field>`` of the
-    version it replaced.  ``versions`` needs ``exported_at`` and ``_rank``
-    (lower wins at equal time).
-    """
-    cols = versions.columns
-    tagged = versions.withColumn("_arrived", F.current_timestamp())
-    version = F.struct(F.col("exported_at").alias("t"), F.negative(F.col("_rank")).alias("r"),
-                       F.col("_arrived").alias("arrived"), F.struct(*cols).alias("row"))
-    seen = tagged.groupBy(key).agg(F.collect_set(version).alias("_versions"))
-    now = F.array_max(F.transform("_versions", lambda v: v["arrived"]))
-    current = F.array_max("_versions")
-    before = F.array_max(F.filter("_versions", lambda v: v["arrived"] < now))
-    changed = seen.select(current.alias("_cur"), before.alias("_old")).where(
-        F.col("_old").isNull()
-        | (F.struct(F.col("_cur.t"), F.col("_cur.r")) > F.struct(F.col("_old.t"), F.col("_old.r"))))
-    return changed.select(
-        *[F.col(f"_cur.row.{c}").alias(c) for c in cols],
-        F.col("_old").isNotNull().alias("had_old"),
-        *[F.col(f"_old.row.{c}").alias(f"old_{c}") for c in RETRACTED])
+from reachgrid.sources.call_log import CALL_LOG_SCHEMA, latest_per_key
+
+# Files are taken together up to this size, so many small exports don't make as many batches.
+BATCH_SIZE = 1 << 30
+
+
+def read_call_stream(spark: SparkSession, path: str, schema=CALL_LOG_SCHEMA, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Stream the Parquet files of the call log, or of another table with its ``schema``."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size).parquet(path)
+
+
+def latest_versions(versions: DataFrame, key: str = "visit_id") -> DataFrame:
+    """The newest version of each call; at equal time the lower ``_rank`` wins."""
+    return latest_per_key(versions, key, [F.col("exported_at").desc(), F.col("_rank")])
 
 
 def with_rank(df: DataFrame, rank: int = 0) -> DataFrame:

@@ -7,6 +7,8 @@ import os
 import pathlib
 import zipfile
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from helpers import HAND_LOG, call_rows, duckdb_rows, rows
 
@@ -115,6 +117,24 @@ def test_streams_equal_batch_and_survive_restart(spark, small_dir, scratch):
     assert rows(days) == duckdb_rows(small_dir, calls_sql(streaming.STREAM_WEEKDAY_COUNTS_SQL))
 
 
+def test_small_exports_share_a_batch(spark, small_dir, scratch):
+    _split_log(small_dir, scratch, 6)
+    first = rows(streaming.stream_contact_stats(spark, scratch))
+    changes = f"{streaming.stream_folder(spark, scratch, 'stream_contact_stats')}/changes"
+    sets = spark.read.parquet(changes)
+    assert sets.select("batch_id").distinct().count() == 1
+    assert sets.count() == sets.select("visit_id").distinct().count()
+    # A later export, made up for this test: one call changes its contact and its outcome.
+    log = pq.read_table(os.path.join(small_dir, "call_log.parquet")).to_pandas()
+    call = log.sort_values("exported_at").iloc[-1:].assign(contact_name="Dr. New", outcome="reached")
+    call["exported_at"] += pd.Timedelta(days=1)
+    pq.write_table(pa.Table.from_pandas(call, pq.read_schema(os.path.join(small_dir, "call_log.parquet")), preserve_index=False),
+                   os.path.join(scratch, "call_log_99.parquet"))
+    second = rows(streaming.stream_contact_stats(spark, scratch))
+    assert ("Dr. New", 1, 1, 1.0) in {tuple(r) for r in second} and len(second) - len(first) in (0, 1)
+    assert sum(r[1] for r in second) == sum(r[1] for r in first)
+
+
 def test_schedule_has_no_violations(spark, small_dir):
     checks = {r["check"]: r["violations"] for r in scheduling.schedule_validation(spark, small_dir).collect()}
     assert checks == {"contact_twice": 0, "rep_slot_twice": 0, "unknown_call": 0, "off_grid": 0,
