@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pathlib
 import random
 
 import pytest
@@ -144,3 +145,20 @@ def test_hot_rep_split_equals_window(spark):
     want = sequential(candidates_of(pairs, gains))
     assert additive(spark, pairs, gains, split=True) == want
     assert additive(spark, pairs, gains, split=False) == want
+
+
+def test_equal_scores_are_written_side_by_side(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from reachgrid.operators import candidates
+
+    calls = spark.range(6_000).select(F.col("id").alias("visit_id"), F.col("id").alias("contact_id"), F.lit("A").alias("rep"),
+                                      F.sqrt(F.pmod(F.xxhash64("id"), F.lit(500)).cast("double")).alias("base"), F.lit(0).cast("long").alias("base_i"))
+    gains = gains_frame(spark, list(range(200))).withColumn("gain", F.sin("gain"))
+    size = {}
+    for name, rows in (("as_given", calls), ("ordered", candidates.by_base(calls))):
+        path = f"{scratch}/{name}"
+        candidates.score_candidates(rows, gains).select("visit_id", "slot_idx", "logit", "probability").write.parquet(path)
+        assert spark.read.parquet(path).distinct().count() == 6_000 * 200
+        size[name] = sum(f.stat().st_size for f in pathlib.Path(path).glob("*.parquet"))
+    assert size["ordered"] < size["as_given"] / 2
