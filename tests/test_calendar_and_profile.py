@@ -49,6 +49,13 @@ def test_odd_date_and_time_texts(spark):
     assert got[7]["visit_date"] == dt.date(2024, 2, 29) and got[7]["day_idx"] == 3
 
 
+def test_a_filter_on_dates_matches_each_pattern_once(hand):
+    dated = calendar_ops.with_calendar(hand).where("visit_date is not null and activity_minute is not null")
+    plan = dated.select("visit_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("RLIKE") <= 3  # two patterns of dates and one of times
+    assert dated.count() == 6
+
+
 def test_minutes_and_weekdays(hand):
     minutes = {r["visit_id"]: r["activity_minute"] for r in calendar_ops.calendar_features(hand).collect()}
     assert [minutes[i] for i in range(1, 7)] == [480, 510, 1163, 720, 555, 600]
