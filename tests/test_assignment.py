@@ -8,6 +8,7 @@ import random
 import pytest
 
 from reachgrid.operators import assignment
+from reachgrid.operators.candidates import score_candidates
 
 PAIR_SCHEMA = "contact_id long, rep string, visit_id long, base double, base_i long"
 GAIN_SCHEMA = "day_idx int, week_day string, slot_idx int, slot_minute double, gain double, gain_i long, rank int"
@@ -162,3 +163,16 @@ def test_equal_scores_are_written_side_by_side(spark, scratch):
         assert spark.read.parquet(path).distinct().count() == 6_000 * 200
         size[name] = sum(f.stat().st_size for f in pathlib.Path(path).glob("*.parquet"))
     assert size["ordered"] < size["as_given"] / 2
+
+
+def test_open_candidates_are_cut_down_before_calls_are_put_in_slots(spark):
+    calls = [(1, "A", 11, 50), (1, "B", 12, 60), (2, "B", 21, 55), (2, "A", 22, 40), (3, "A", 31, 45), (3, "A", 32, 45), (4, None, 41, 9)]
+    bases = spark.createDataFrame([(c, r, v, float(b), b) for c, r, v, b in calls], PAIR_SCHEMA)
+    gains = gains_frame(spark, [10, 0])
+    booked = assignment.sure_bookings(score_candidates(bases, gains))
+    assert {(r["visit_id"], r["slot_idx"]) for r in booked.collect()} == {(12, 0), (41, 0)}
+    still_open = assignment.open_after(bases, gains, booked)
+    assert sorted((r["visit_id"], r["slot_idx"], r["logit"]) for r in still_open.collect()) == [
+        (21, 1, 55.0), (22, 0, 50.0), (22, 1, 40.0), (31, 0, 55.0), (31, 1, 45.0), (32, 0, 55.0), (32, 1, 45.0)]
+    plan = still_open._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Cross") < plan.index("LeftAnti")  # printed from the last step to the first
