@@ -51,13 +51,16 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def fold_stream(versions: DataFrame, folder: str, columns: Sequence[str], prepare: Callable[[DataFrame], DataFrame] = lambda calls: calls) -> DataFrame:
-    """Run the stream to its end; the current version of every call, with what ``prepare`` makes of ``columns``."""
+    """Run the stream to its end; the current version of every call, with what ``prepare`` makes of ``columns``.
+
+    A batch's rows reach the sink as they are, so columns must be chosen before it for the files' others not to be read.
+    """
     changes = f"{folder}/changes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(prepare(latest_versions(batch.select("visit_id", "exported_at", "_rank", *columns))), changes, batch_id)
+        write_batch(prepare(latest_versions(batch)), changes, batch_id)
 
-    run_to_end(versions, sink, f"{folder}/checkpoint")
+    run_to_end(versions.select("visit_id", "exported_at", "_rank", *columns), sink, f"{folder}/checkpoint")
     return latest_versions(versions.sparkSession.read.parquet(changes))
 
 

@@ -14,7 +14,7 @@ from helpers import HAND_LOG, call_rows, duckdb_rows, rows
 
 from reachgrid.operators import quality
 from reachgrid.plans import cleaning, reports, scheduling
-from reachgrid.sources.call_log import CALL_COLUMNS, calls_sql
+from reachgrid.sources.call_log import CALL_COLUMNS, calls_sql, load_current_calls
 from reachgrid.sources.catalog import Catalog, catalog_of
 from reachgrid.sources.updates import UPDATE_SCHEMA, merge_updates
 from reachgrid.sources.workbooks import SHEET_CELLS_SCHEMA, ingest_cells
@@ -236,3 +236,11 @@ def test_schedule_rounds_settle(spark, small_dir):
     assert [r["round"] for r in history] == list(range(1, len(history) + 1))
     assert history[-1]["changed_pairs"] == 0
     assert history[-1]["booked_pairs"] == scheduling.schedule_calls(spark, small_dir).count()
+
+
+def test_streams_read_only_the_columns_they_use(spark, small_dir, scratch, monkeypatch):
+    given, run = [], streaming.run_to_end
+    monkeypatch.setattr(streaming, "run_to_end", lambda changes, *rest: (given.append(changes.columns), run(changes, *rest)))
+    calls = streaming.fold_stream(streaming._call_versions(spark, small_dir), scratch, ["outcome"])
+    assert given == [["visit_id", "exported_at", "_rank", "outcome"]]
+    assert calls.count() == load_current_calls(spark, small_dir).count()
