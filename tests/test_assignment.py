@@ -176,3 +176,14 @@ def test_open_candidates_are_cut_down_before_calls_are_put_in_slots(spark):
         (21, 1, 55.0), (22, 0, 50.0), (22, 1, 40.0), (31, 0, 55.0), (31, 1, 45.0), (32, 0, 55.0), (32, 1, 45.0)]
     plan = still_open._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join Cross") < plan.index("LeftAnti")  # printed from the last step to the first
+
+
+def test_a_round_shuffles_the_pairs_once(spark):
+    pairs = [(c, r, 10 * c + i, float(b), b) for c, b in ((1, 50), (2, 40), (3, 30)) for i, r in enumerate("AB"[:c])]
+    gains = gains_frame(spark, [10, 0])
+    state = assignment._in_rep_order(spark.createDataFrame(pairs, PAIR_SCHEMA))
+    chosen = assignment._choose(assignment._offers(state, gains, 2, split=True))
+    chosen.collect()
+    plan = chosen._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "base_i" in line]
+    assert len(scans) == 1
