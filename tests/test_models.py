@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from helpers import HAND_LOG, call_rows, duckdb_rows, rows
+from pyspark.sql import functions as F
 
 from reachgrid.operators import encoding, features, metrics, models, profile, sampling
 from reachgrid.operators.features import feature_rows_sql
@@ -143,3 +144,12 @@ def test_calibration_covers_every_feature_row(spark, small_dir):
     assert [r["band"] for r in bands] == list(range(10))
     assert sum(r["calls"] for r in bands) == training.build_features(spark, small_dir).count()
     assert all(r["band"] / 10 - 1e-9 <= r["mean_probability"] <= (r["band"] + 1) / 10 for r in bands if r["calls"])
+
+
+def test_fits_read_few_rows_in_a_task(spark, small_dir, monkeypatch):
+    t = training.prepare_training(spark, small_dir)
+    monkeypatch.setattr(training, "FIT_ROWS", 50)
+    matrix = training.fitting_matrix(t, t.train.coalesce(1))
+    sizes = [r["count"] for r in matrix.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == t.scaler.train_rows
+    assert max(sizes) < 2 * 50
