@@ -187,3 +187,15 @@ def test_a_round_shuffles_the_pairs_once(spark):
     plan = chosen._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     scans = [line for line in plan.splitlines() if "FileScan" in line and "base_i" in line]
     assert len(scans) == 1
+
+
+def test_rounds_hold_only_contacts_with_several_reps(spark, monkeypatch):
+    """Four of 44 contacts have a choice; rep A has more contacts than slots."""
+    tables, store = [], assignment.stored
+    monkeypatch.setattr(assignment, "stored", lambda df, name: tables.append((name, store(df, name))) or tables[-1][1])
+    pairs = [(c, "A" if c < 30 else "B", c, c % 7) for c in range(40)] + [(c, r, 100 * c, c % 5) for c in range(40, 44) for r in "AB"]
+    gains = [float(g) for g in range(20)]
+    frame = spark.createDataFrame([(c, r, v, float(b), b) for c, r, v, b in pairs], PAIR_SCHEMA)
+    got = assignment.additive_bookings(frame, gains_frame(spark, gains)).collect()
+    assert {(r["contact_id"], r["rep"], r["slot_idx"]) for r in got} == sequential(candidates_of(pairs, gains))
+    assert {df.count() for name, df in tables if name == "booking_round"} == {8}
