@@ -132,3 +132,19 @@ def test_name_variants_laws(spark):
              .withColumn("norm_name", normalize_name(F.col("contact_name"))))
     groups = {r["norm_name"]: r["k"] for r in names.groupBy("norm_name").agg(F.count("*").alias("k")).collect()}
     assert groups == {normalize_text(nfc): 4, "dr. other": 1}
+
+
+def test_past_statistics_read_the_calls_once(spark):
+    from reachgrid.operators import features
+
+    looked_at = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            looked_at.add(batch.num_rows)
+            yield batch
+
+    log = call_rows(spark, HAND_LOG)
+    rows = features.build_leak_free_features(log.coalesce(1).mapInArrow(watched, log.schema)).collect()
+    assert {r["visit_id"] for r in rows} == {1, 2, 3, 4, 5, 6}
+    assert looked_at.value == len(HAND_LOG)
